@@ -168,15 +168,16 @@ def issue_record_udf(mapping: dict[str, str], excluded: list[str], offset: str =
     Steps, in the order the sync applies them: flatten the envelope; convert offset timestamps
     at any depth; rename top-level members through ``mapping`` (others keep their name; a
     later member replaces an earlier one of the same name); drop excluded renamed members;
-    set members equal to ``{}`` to null. Timestamps use ``offset``.
+    set members equal to ``{}`` to null. Timestamps use ``offset``. The members of the JSON
+    object ``extra`` (lineage columns) are added last.
     """
     candidate = re.compile(CANDIDATE_PATTERN.replace(r"\+1100", re.escape(offset)), re.ASCII)
     drop = set(excluded)
 
     @F.pandas_udf("string")
-    def record(bodies: pd.Series) -> pd.Series:
+    def record(bodies: pd.Series, extra: pd.Series) -> pd.Series:
         out = []
-        for text in bodies:
+        for text, more in zip(bodies, extra):
             obj = _load_object(text)
             if obj is None:
                 out.append(None)
@@ -186,6 +187,8 @@ def issue_record_udf(mapping: dict[str, str], excluded: list[str], offset: str =
             for k, v in flat.items():
                 renamed[mapping.get(k, k)] = v
             kept = {k: v for k, v in renamed.items() if k not in drop}
+            if more is not None:
+                kept.update(json.loads(more))
             out.append(json.dumps(null_empty_objects(kept, [0, 0]), ensure_ascii=False))
         return pd.Series(out, dtype=object)
 

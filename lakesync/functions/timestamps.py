@@ -106,3 +106,21 @@ def parse_cursor_text(text: str, offset: str = NOUMEA_OFFSET) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds as double, exact to the microsecond, zone independent."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_micros(ts_ntz: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a UTC ``timestamp_ntz`` (zone independent)."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts_ntz)
+
+
+def ntz_from_micros(micros: Column) -> Column:
+    """Inverse of :func:`epoch_micros`."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
+def instant_to_utc_ntz(ts: Column) -> Column:
+    """UTC wall clock (``timestamp_ntz``) of an instant (``timestamp``), zone independent."""
+    return ntz_from_micros(F.unix_micros(ts))

@@ -16,14 +16,16 @@ from lakesync.functions import text as text_fns
 from lakesync.functions.timestamps import cursor_text, seconds_between, to_utc_text
 from lakesync.operators import backlog, changelog
 from lakesync.operators import fields as fields_ops
+from lakesync.operators import incremental
 from lakesync.operators import issues as ops
 from lakesync.operators import versions
 from lakesync.operators.naming import field_dictionary as build_field_dictionary
 from lakesync.operators.naming import issue_type_tables as build_type_tables
 from lakesync.operators.naming import name_clash_report as build_clash_report
-from lakesync.session import read_table
+from lakesync.operators.lookup import small_side
+from lakesync.session import fresh_dir, read_table
 from lakesync.sources.fetches import land_issue_pages as land
-from lakesync.sources.fetches import parse_bodies, text_at
+from lakesync.sources.fetches import field_time, parse_bodies, text_at
 
 
 def _fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,3 +227,48 @@ def assignee_open_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overdue_issues(spark: SparkSession, tables_dir: str, reference_day: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
     return backlog.overdue_issues(backlog.latest_issues(_fetches(spark, tables_dir)), reference_day)
+
+
+def delete_by_key(spark: SparkSession, tables_dir: str, cut: str = "2025-04-01 00:00:00") -> DataFrame:
+    """Fetches of runs before the cut, minus the keys landed by runs from the cut on."""
+    fetches = read_table(spark, tables_dir, "issue_fetches")
+    runs = read_table(spark, tables_dir, "sync_runs").select("run_id", "started_at")
+    with_run = fetches.select("fetch_id", "run_id", "issue_key").join(runs, "run_id")
+    before = F.col("started_at") < F.lit(cut).cast("timestamp_ntz")
+    target = with_run.where(before).select("fetch_id", "issue_key").dropDuplicates(["fetch_id"])
+    keys = with_run.where(~before).select("issue_key")
+    return incremental.delete_by_key(target, keys).select("fetch_id", "issue_key")
+
+
+def union_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The update-time column of every type table of the family, stacked (for the cursor).
+
+    The family is materialised as one folder per type table (as the routing job writes it);
+    each folder is then read as its own table and one shared column set is unioned by name.
+    """
+    parsed = _fetches(spark, tables_dir)
+    type_tables = build_type_tables(read_table(spark, tables_dir, "issue_types"))
+    rows = (
+        parsed.where("valid")
+        .select(
+            "fetch_id",
+            F.try_variant_get(F.col("v"), "$.fields.issuetype.name", "string").alias("type_name"),
+            field_time(F.col("v"), "updated").alias("updated_utc"),
+        )
+        .dropDuplicates(["fetch_id"])
+        .join(small_side(type_tables.select("type_name", "table_name")), "type_name")
+    )
+    family_dir = fresh_dir(spark, "family")
+    rows.write.partitionBy("table_name").parquet(family_dir)
+    names = [r["table_name"] for r in type_tables.select("table_name").collect()]
+    tables_ = [spark.read.parquet(f"{family_dir}/table_name={n}") for n in names if _has_folder(spark, family_dir, n)]
+    if not tables_:
+        return rows.select("fetch_id", "type_name", "updated_utc").limit(0)
+    return incremental.union_tables(tables_, ["fetch_id", "type_name", "updated_utc"])
+
+
+def _has_folder(spark: SparkSession, root: str, table: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/table_name={table}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path)
