@@ -272,3 +272,9 @@ def _has_folder(spark: SparkSession, root: str, table: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(f"{root}/table_name={table}")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(path)
+
+
+def sanitize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean column name of every field's display name (clashes are not resolved here)."""
+    fields = read_table(spark, tables_dir, "issue_fields")
+    return fields.select("field_id", "display_name", text_fns.clean_name(F.col("display_name")).alias("clean_name"))

@@ -60,16 +60,18 @@ def issues_created_daily(latest: DataFrame) -> DataFrame:
 def open_backlog_daily(latest: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Open issues per project at the end of each day ``first_day..last_day``, zeros included.
 
-    An issue is open on day d when ``date(created) <= d < date(resolved)``. Each issue adds +1
-    on its creation day and -1 on its resolution day; a running sum over the days of a project
+    An issue is open on day d when ``date(created) <= d < date(resolved)`` (never, when it was
+    resolved on or before its creation day). Each such issue adds +1 on its creation day and -1
+    on its resolution day; a running sum over the days of a project
     gives the backlog, so the work is one aggregation plus a window over one row per day.
     """
     issues = latest.where(F.col("created_utc").isNotNull() & F.col("project_key").isNotNull()).select(
         "project_key", F.to_date("created_utc").alias("cd"), F.to_date("resolved_utc").alias("rd")
     )
     start = F.lit(first_day)
-    opens = issues.select("project_key", F.greatest("cd", start).alias("day"), F.lit(1).alias("delta"))
-    closes = issues.where(F.col("rd").isNotNull() & (F.col("rd") > F.col("cd"))).select(
+    ever_open = issues.where(F.col("rd").isNull() | (F.col("rd") > F.col("cd")))
+    opens = ever_open.select("project_key", F.greatest("cd", start).alias("day"), F.lit(1).alias("delta"))
+    closes = ever_open.where(F.col("rd").isNotNull()).select(
         "project_key", F.greatest("rd", start).alias("day"), F.lit(-1).alias("delta")
     )
     deltas = opens.unionByName(closes).groupBy("project_key", "day").agg(F.sum("delta").alias("delta"))

@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakesync.functions.timestamps import UTC_TEXT_FORMAT, instant_to_utc_ntz
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _NUMERIC = _INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -73,6 +75,11 @@ def conform(col: Column, src: T.DataType, dst: T.DataType) -> Column:
         return F.transform(col, lambda e: conform(e, src.elementType, dst.elementType))
     if isinstance(dst, T.StringType) and isinstance(src, (T.StructType, T.ArrayType, T.MapType)):
         return F.to_json(col)
+    if isinstance(dst, T.StringType) and isinstance(src, T.TimestampType):
+        # Back to the text the records carried: UTC, six fractional digits, any session zone.
+        return F.date_format(instant_to_utc_ntz(col), UTC_TEXT_FORMAT)
+    if isinstance(dst, T.StringType) and isinstance(src, T.TimestampNTZType):
+        return F.date_format(col, UTC_TEXT_FORMAT)
     return col.cast(dst)
 
 
