@@ -13,18 +13,17 @@ from lakesync.operators.naming import field_dictionary, issue_type_tables
 from lakesync.plans.issue_sync import KEY, IssueFamily, SyncSettings, apply_batch
 from lakesync.session import fresh_dir, read_table
 from lakesync.sinks import tables
-from lakesync.sources.fetches import parse_bodies
 
 # Sync runs applied together by the replay, per project (runs are grouped in run order).
-REPLAY_BATCHES = 3
+REPLAY_BATCHES = 2
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
-    parsed = parse_bodies(read_table(spark, tables_dir, "issue_fetches"))
+    fetches = read_table(spark, tables_dir, "issue_fetches")
     runs = read_table(spark, tables_dir, "sync_runs")
     dictionary = field_dictionary(read_table(spark, tables_dir, "issue_fields")).cache()
     type_tables = issue_type_tables(read_table(spark, tables_dir, "issue_types")).cache()
-    return parsed, runs, dictionary, type_tables
+    return fetches, runs, dictionary, type_tables
 
 
 def new_family(spark: SparkSession, project: str, type_tables: DataFrame, settings: SyncSettings) -> IssueFamily:
@@ -93,20 +92,20 @@ def sync_issues_full(
     excluded_fields: tuple[str, ...] = ("Description",),
 ) -> DataFrame:
     """Full load of a project's first run into a new family; the published rows read back."""
-    parsed, runs, dictionary, type_tables = _inputs(spark, tables_dir)
+    fetches, runs, dictionary, type_tables = _inputs(spark, tables_dir)
     settings = SyncSettings(project, excluded_types, excluded_fields)
     family = new_family(spark, project, type_tables, settings)
     run_ids = ordered_runs(runs, project)
     if run_ids:
         first = runs.where(F.col("run_id") == run_ids[0]["run_id"])
-        apply_batch(family, parsed, first, dictionary, type_tables, settings)
+        apply_batch(family, fetches, first, dictionary, type_tables, settings)
     out = family_rows(family, cursor_column(dictionary))
     return out.select("table_name", "issue_key", "issue_id", "updated_utc")
 
 
 def replay_runs(
     spark: SparkSession,
-    parsed: DataFrame,
+    fetches: DataFrame,
     runs: DataFrame,
     dictionary: DataFrame,
     type_tables: DataFrame,
@@ -123,7 +122,7 @@ def replay_runs(
     usable = runs.where(F.col("status") != "failed")
     first_per_project = Window.partitionBy("project_key").orderBy("started_at", "run_id")
     ranked = usable.select("*", F.row_number().over(first_per_project).alias("nth"))
-    apply_batch(family, parsed, ranked.where("nth = 1").drop("nth"), dictionary, type_tables, settings)
+    apply_batch(family, fetches, ranked.where("nth = 1").drop("nth"), dictionary, type_tables, settings)
     later = ranked.where("nth > 1").drop("nth")
     order = Window.orderBy("started_at", "run_id")
     numbered = later.select("*", F.row_number().over(order).alias("seq")).cache()
@@ -132,7 +131,7 @@ def replay_runs(
         size = -(-n // batches)
         for start in range(1, n + 1, size):
             chunk = numbered.where((F.col("seq") >= start) & (F.col("seq") < start + size)).drop("seq")
-            apply_batch(family, parsed, chunk, dictionary, type_tables, settings)
+            apply_batch(family, fetches, chunk, dictionary, type_tables, settings)
     numbered.unpersist()
     return family
 
@@ -148,8 +147,8 @@ def sync_issues_incremental(
     Tracker keys carry their project's prefix, so the projects share one set of type tables
     (with the project as a lineage column) and each batch serves all of them.
     """
-    parsed, runs, dictionary, type_tables = _inputs(spark, tables_dir)
+    fetches, runs, dictionary, type_tables = _inputs(spark, tables_dir)
     settings = SyncSettings("*", excluded_types, excluded_fields)
-    family = replay_runs(spark, parsed.where("valid"), runs, dictionary, type_tables, settings)
+    family = replay_runs(spark, fetches, runs, dictionary, type_tables, settings)
     rows = family_rows(family, cursor_column(dictionary))
     return rows.select("project_key", "table_name", "issue_key", "issue_id", "updated_utc", "run_id")

@@ -43,11 +43,12 @@ from lakesync.operators.schema_merge import conform_frame, merge_structs
 from lakesync.session import fresh_dir
 from lakesync.sinks import tables
 from lakesync.sinks.tables import table_id
-from lakesync.sources.fetches import field_time, issue_type
+from lakesync.sources.fetches import field_time, issue_type, parse_bodies
 
 KEY = "jira"
 LINEAGE = ("_project_key", "_run_id", "_run_started_us", "_fetch_id")
 CURSOR_TABLE = "_sync_cursor"
+KEY_INDEX_TABLE = "_sync_keys"
 # JSON text written for typed timestamps, and the zone it is in.
 RECORD_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -86,11 +87,13 @@ class IssueFamily:
         return [t for t in self.table_names if tables.exists(self.spark, self.ident(t))]
 
     def rows(self) -> DataFrame | None:
-        """``table_name, jira`` + lineage over every existing table of the family."""
-        parts = [
-            self.spark.table(self.ident(t)).select(F.lit(t).alias("table_name"), KEY, *LINEAGE) for t in self.existing()
-        ]
-        return reduce(DataFrame.unionByName, parts) if parts else None
+        """``jira, table_name`` + lineage of every row of the family (the family's key index).
+
+        The index is rewritten with each batch, so finding where a key lives never scans the
+        type tables themselves.
+        """
+        ident = self.ident(KEY_INDEX_TABLE)
+        return self.spark.table(ident) if tables.exists(self.spark, ident) else None
 
     def cursor(self) -> DataFrame | None:
         """``project_key, last_update, run_started_us, run_id``: one row per synced project."""
@@ -103,23 +106,28 @@ def run_position() -> F.Column:
     return F.struct("_run_started_us", "_run_id", "_fetch_id")
 
 
-def batch_rows(parsed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Valid landed rows joined with their run: the columns a batch needs."""
+def batch_rows(fetches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Valid landed rows of the batch's runs, with their run: the columns a batch needs.
+
+    Rows are restricted to the batch's runs before any body is parsed.
+    """
+    meta = runs.select(
+        F.col("run_id"),
+        F.col("project_key").alias("_project_key"),
+        epoch_micros(F.col("started_at")).alias("_run_started_us"),
+    )
+    in_batch = fetches.join(small_side(meta), "run_id")
     v = F.col("v")
-    rows = parsed.where("valid").select(
+    return parse_bodies(in_batch).where("valid").select(
         F.col("key").alias(KEY),
         F.col("run_id").alias("_run_id"),
         F.col("fetch_id").alias("_fetch_id"),
         issue_type(v).alias("type_name"),
         field_time(v, "updated").alias("updated_utc"),
         "body",
+        "_project_key",
+        "_run_started_us",
     )
-    meta = runs.select(
-        F.col("run_id").alias("_run_id"),
-        F.col("project_key").alias("_project_key"),
-        epoch_micros(F.col("started_at")).alias("_run_started_us"),
-    )
-    return rows.join(small_side(meta), "_run_id")
 
 
 def winners(rows: DataFrame) -> DataFrame:
@@ -156,13 +164,14 @@ def clean_records(routed: DataFrame, mapping: dict[str, str], settings: SyncSett
 @dataclass
 class BatchResult:
     tables_written: list[str]
-    rows_inserted: int
+    rows_written: int
     keys_applied: int
+    schema_changes: list[tuple[str, str, str | None, str]]
 
 
 def apply_batch(
     family: IssueFamily,
-    parsed: DataFrame,
+    fetches: DataFrame,
     runs: DataFrame,
     dictionary: DataFrame,
     type_tables: DataFrame,
@@ -173,48 +182,120 @@ def apply_batch(
     With no stored cursor this is a full load; otherwise an upsert. See the module docstring.
     A family may hold several projects whose keys never collide (tracker keys carry the project
     prefix); each project then has its own cursor row.
+
+    All touched tables of a batch are rewritten by one Spark job into one fresh folder,
+    partitioned by table; each table name is then repointed to its partition, selecting the
+    columns that table actually has. Untouched tables keep pointing to their earlier folder.
     """
     spark = family.spark
-    cursor = family.cursor()
-    full = cursor is None
-    win = route(winners(batch_rows(parsed, runs)), type_tables, settings.excluded_types)
-    if not full:
-        old = family.rows()
-        if old is not None:
-            current = old.groupBy(KEY).agg(F.max(run_position()).alias("cur"))
-            win = win.join(current, KEY, "left").where(F.col("cur").isNull() | (run_position() > F.col("cur"))).drop("cur")
-    # Land the batch once: keys (for deletion everywhere) and clean records (for insertion).
+    full = family.cursor() is None
+    win = route(winners(batch_rows(fetches, runs)), type_tables, settings.excluded_types)
+    existing = family.existing()
+    index = None if full else family.rows()
+    if index is not None:
+        current = index.groupBy(KEY).agg(F.max(run_position()).alias("cur"))
+        win = win.join(current, KEY, "left").where(F.col("cur").isNull() | (run_position() > F.col("cur"))).drop("cur")
+    # Land the batch once: keys (deleted everywhere) and clean records (inserted by type).
     keys_dir = fresh_dir(spark, "sync-keys")
     win.select(KEY, "table_name", *LINEAGE, "updated_utc").write.parquet(keys_dir)
     keys = spark.read.parquet(keys_dir)
     records_dir = fresh_dir(spark, "sync-records")
     clean_records(win, field_mapping(dictionary), settings).write.partitionBy("table_name").text(records_dir)
-    with_rows = {r["table_name"] for r in keys.where(F.col("table_name").isNotNull()).select("table_name").distinct().collect()}
+    inserts = spark.read.options(**settings.json_options).json(records_dir)
+    if "table_name" not in inserts.columns:
+        inserts = None
     if full:
-        touched = set(family.table_names)
+        touched = list(family.table_names)
     else:
-        old = family.rows()
         hit = set()
-        if old is not None:
-            hit = {r["table_name"] for r in old.join(keys.select(KEY), KEY, "left_semi").select("table_name").distinct().collect()}
-        touched = with_rows | hit
-    written = []
-    for table in family.table_names:
-        if table not in touched:
-            continue
-        ident = family.ident(table)
-        inserts = None
-        if table in with_rows:
-            inserts = spark.read.options(**settings.json_options).json(f"{records_dir}/table_name={table}")
-        previous = spark.table(ident) if (not full and tables.exists(spark, ident)) else None
-        new = _combine(previous, inserts, keys, spark)
-        result = tables.publish(new, ident, fresh_dir(spark, "sync-table"))
+        if index is not None:
+            hit = {r["table_name"] for r in index.join(keys.select(KEY), KEY, "left_semi").select("table_name").distinct().collect()}
+        new_rows = set()
+        if inserts is not None:
+            new_rows = {r["table_name"] for r in keys.where(F.col("table_name").isNotNull()).select("table_name").distinct().collect()}
+        touched = [t for t in family.table_names if t in hit or t in new_rows]
+    previous = {t: spark.table(family.ident(t)) for t in touched if t in existing and not full}
+    # One schema for the batch folder: every touched table's columns, plus the new records'.
+    schema = T.StructType([])
+    for df in previous.values():
+        schema = merge_structs(schema, df.schema)
+    if inserts is not None:
+        schema = merge_structs(schema, T.StructType([f for f in inserts.schema.fields if f.name != "table_name"]))
+    if not schema.fields:
+        schema = _minimal_schema()
+    parts = [conform_frame(df.join(keys.select(KEY), KEY, "left_anti"), schema).withColumn("table_name", F.lit(t)) for t, df in previous.items()]
+    if inserts is not None:
+        with_table = T.StructType(schema.fields + [T.StructField("table_name", T.StringType())])
+        parts.append(conform_frame(inserts, with_table))
+    changes = _schema_changes(previous, inserts, touched)
+    batch_dir = fresh_dir(spark, "sync-tables")
+    if parts:
+        combined = reduce(DataFrame.unionByName, parts).where(F.col("table_name").isin(touched))
+        obs_df, obs = tables._observed(combined)
+        obs_df.write.partitionBy("table_name").parquet(batch_dir)
+        sent = tables._row_count(obs)
+        stats = _table_stats(spark.read.parquet(batch_dir), schema)
+    else:
+        sent, stats = 0, {}
+    if sum(n for n, _ in stats.values()) != sent:
+        raise tables.WriteNotVerified(f"{family.namespace}: batch folder holds other rows than sent")
+    for t in touched:
+        n, cols = stats.get(t, (0, []))
+        columns = cols or [c for c in (KEY, "id", *LINEAGE) if c in schema.fieldNames()]
+        select = ", ".join(tables.quote(c) for c in columns)
+        where = f"WHERE table_name = '{t}'" if parts else "WHERE false"
+        source = f"parquet.`{batch_dir}`" if parts else "(SELECT * FROM VALUES (1) AS x(table_name)) AS empty"
+        ident = family.ident(t)
+        before = tables.table_version(spark, ident)
+        if parts:
+            spark.sql(f"CREATE OR REPLACE VIEW {ident} AS SELECT {select} FROM {source} {where}")
+        else:
+            empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {tables.quote(f.name)}" for f in _minimal_schema().fields)
+            spark.sql(f"CREATE OR REPLACE VIEW {ident} AS SELECT {empty} WHERE false")
+        result = tables.WriteResult(ident, "overwrite", n, before, tables._stamp(spark, ident, view=True), rows_checked=True)
         tables.verify_write(spark, result)
-        written.append(table)
+    new_index = keys.where(F.col("table_name").isNotNull()).select(KEY, "table_name", *LINEAGE)
+    if index is not None:
+        new_index = index.join(keys.select(KEY), KEY, "left_anti").unionByName(new_index)
+    tables.publish(new_index, family.ident(KEY_INDEX_TABLE), fresh_dir(spark, "sync-index"))
     cursor_df = _next_cursor(family, keys)
     tables.publish(cursor_df, family.ident(CURSOR_TABLE), fresh_dir(spark, "sync-cursor"))
-    n_ins = keys.where(F.col("table_name").isNotNull()).count()
-    return BatchResult(written, n_ins, keys.count())
+    return BatchResult(touched, sent, keys.count(), changes)
+
+
+def _minimal_schema() -> T.StructType:
+    return T.StructType(
+        [T.StructField(KEY, T.StringType()), T.StructField("id", T.StringType())]
+        + [T.StructField(c, T.StringType() if c == "_project_key" else T.LongType()) for c in LINEAGE]
+    )
+
+
+def _table_stats(written: DataFrame, schema: T.StructType) -> dict[str, tuple[int, list[str]]]:
+    """Per table of a batch folder: rows, and the columns holding a value in at least one row."""
+    names = [f.name for f in schema.fields]
+    aggs = [F.count(F.lit(1)).alias("__rows")] + [F.count(F.col(f"`{n}`")).alias(f"__nn{i}") for i, n in enumerate(names)]
+    out = {}
+    for r in written.groupBy("table_name").agg(*aggs).collect():
+        keep = [n for i, n in enumerate(names) if r[f"__nn{i}"] > 0 or n in (KEY, "id", *LINEAGE)]
+        out[r["table_name"]] = (int(r["__rows"]), keep)
+    return out
+
+
+def _schema_changes(previous: dict, inserts: DataFrame | None, touched: list[str]) -> list[tuple[str, str, str | None, str]]:
+    """``(table, column, old type, new type)`` for columns a batch adds or retypes (top level)."""
+    if inserts is None:
+        return []
+    new_types = {f.name: f.dataType for f in inserts.schema.fields if f.name != "table_name"}
+    out = []
+    for t in touched:
+        old = {f.name: f.dataType for f in previous[t].schema.fields} if t in previous else {}
+        for name, dtype in new_types.items():
+            if name not in old:
+                out.append((t, name, None, dtype.simpleString()))
+            elif old[name] != dtype:
+                merged = merge_structs(T.StructType([T.StructField(name, old[name])]), T.StructType([T.StructField(name, dtype)]))
+                out.append((t, name, old[name].simpleString(), merged[name].dataType.simpleString()))
+    return out
 
 
 def _next_cursor(family: IssueFamily, keys: DataFrame) -> DataFrame:
@@ -233,20 +314,3 @@ def _next_cursor(family: IssueFamily, keys: DataFrame) -> DataFrame:
         F.max("last_update").alias("last_update"),
         F.max(F.struct("run_started_us", "run_id")).alias("pos"),
     ).select("project_key", "last_update", "pos.run_started_us", "pos.run_id")
-
-
-def _combine(previous: DataFrame | None, inserts: DataFrame | None, keys: DataFrame, spark: SparkSession) -> DataFrame:
-    """(previous minus every batch key) plus the inserts, aligned on a merged schema."""
-    kept = previous.join(keys.select(KEY), KEY, "left_anti") if previous is not None else None
-    if kept is None and inserts is None:
-        schema = T.StructType(
-            [T.StructField(KEY, T.StringType()), T.StructField("id", T.StringType())]
-            + [T.StructField(c, T.LongType() if c != "_project_key" else T.StringType()) for c in LINEAGE]
-        )
-        return spark.createDataFrame([], schema)
-    if kept is None:
-        return inserts
-    if inserts is None:
-        return kept
-    merged = merge_structs(kept.schema, inserts.schema)
-    return conform_frame(kept, merged).unionByName(conform_frame(inserts, merged))
