@@ -10,7 +10,17 @@ from pyspark.sql import types as T
 
 from lakesync.functions.timestamps import instant_to_utc_ntz
 from lakesync.operators.naming import field_dictionary, issue_type_tables
-from lakesync.plans.issue_sync import KEY, IssueFamily, SyncSettings, apply_batch
+from lakesync.plans.issue_sync import (
+    KEY,
+    IssueFamily,
+    SyncSettings,
+    apply_batch,
+    batch_rows,
+    clean_records,
+    field_mapping,
+    route,
+    winners,
+)
 from lakesync.session import fresh_dir, read_table
 from lakesync.sinks import tables
 
@@ -152,3 +162,75 @@ def sync_issues_incremental(
     family = replay_runs(spark, fetches, runs, dictionary, type_tables, settings)
     rows = family_rows(family, cursor_column(dictionary))
     return rows.select("project_key", "table_name", "issue_key", "issue_id", "updated_utc", "run_id")
+
+
+def schema_rows(schema: T.StructType, prefix: str = "") -> list[tuple[str, str, bool, int]]:
+    """``(path, type, nullable, depth)`` of every field, nested ones included (``a.b``, ``a[].b``)."""
+    out = []
+
+    def walk(dtype: T.DataType, path: str, nullable: bool, depth: int) -> None:
+        out.append((path, dtype.simpleString(), nullable, depth))
+        inner = dtype
+        suffix = ""
+        while isinstance(inner, T.ArrayType):
+            inner = inner.elementType
+            suffix += "[]"
+        if isinstance(inner, T.StructType):
+            for f in inner.fields:
+                walk(f.dataType, f"{path}{suffix}.{f.name}", f.nullable, depth + 1)
+
+    for f in schema.fields:
+        walk(f.dataType, prefix + f.name, f.nullable, 0)
+    return out
+
+
+def json_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schema the JSON loader infers for one batch: the clean records of every issue's latest fetch.
+
+    The records are landed once as JSON lines and typed by Spark's JSON inference (UTC
+    timestamps, all-null members dropped); the result lists every field, nested ones included.
+    """
+    fetches, runs, dictionary, type_tables = _inputs(spark, tables_dir)
+    settings = SyncSettings("*", excluded_types=())
+    routed = route(winners(batch_rows(fetches, runs)), type_tables, settings.excluded_types)
+    folder = fresh_dir(spark, "infer-records")
+    clean_records(routed, field_mapping(dictionary), settings).select("record").write.text(folder)
+    schema = spark.read.options(**settings.json_options).json(folder).schema
+    return spark.createDataFrame(schema_rows(schema), "column_path string, data_type string, nullable boolean, depth int")
+
+
+def typed_issue_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full load of every issue's latest fetch into the type tables; their columns and row counts."""
+    fetches, runs, dictionary, type_tables = _inputs(spark, tables_dir)
+    settings = SyncSettings("*")
+    family = new_family(spark, "typed", type_tables, settings)
+    apply_batch(family, fetches, runs.where(F.col("status") != "failed"), dictionary, type_tables, settings)
+    rows = []
+    for t in family.existing():
+        df = spark.table(family.ident(t))
+        n = df.count()
+        for i, f in enumerate(df.schema.fields, start=1):
+            rows.append((t, i, f.name, f.dataType.simpleString(), n))
+    return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string, n_rows bigint")
+
+
+def family_schema_merge(spark: SparkSession, tables_dir: str, cut: str = "2025-04-01 00:00:00") -> DataFrame:
+    """Schema changes when later runs are merged into tables loaded from earlier runs.
+
+    Runs started before ``cut`` are loaded in full; the later runs are applied as one batch,
+    whose inferred schema is merged into each touched table: new columns are added and
+    conflicting types widened. One row per top-level column of each rewritten table, marked
+    ``added``, ``widened`` or ``kept``.
+    """
+    fetches, runs, dictionary, type_tables = _inputs(spark, tables_dir)
+    settings = SyncSettings("*")
+    family = new_family(spark, "merge", type_tables, settings)
+    usable = runs.where(F.col("status") != "failed")
+    before = F.col("started_at") < F.lit(cut).cast("timestamp_ntz")
+    apply_batch(family, fetches, usable.where(before), dictionary, type_tables, settings)
+    result = apply_batch(family, fetches, usable.where(~before), dictionary, type_tables, settings)
+    def change(old: str | None, new: str) -> str:
+        return "added" if old is None else ("kept" if old == new else "widened")
+
+    rows = [(t, c, old, new, change(old, new)) for t, c, old, new in result.schema_changes]
+    return spark.createDataFrame(rows, "table_name string, column_name string, old_type string, new_type string, change string")

@@ -227,7 +227,6 @@ def apply_batch(
     if inserts is not None:
         with_table = T.StructType(schema.fields + [T.StructField("table_name", T.StringType())])
         parts.append(conform_frame(inserts, with_table))
-    changes = _schema_changes(previous, inserts, touched)
     batch_dir = fresh_dir(spark, "sync-tables")
     if parts:
         combined = reduce(DataFrame.unionByName, parts).where(F.col("table_name").isin(touched))
@@ -237,6 +236,7 @@ def apply_batch(
         stats = _table_stats(spark.read.parquet(batch_dir), schema)
     else:
         sent, stats = 0, {}
+    changes = _schema_changes(previous, stats, schema)
     if sum(n for n, _ in stats.values()) != sent:
         raise tables.WriteNotVerified(f"{family.namespace}: batch folder holds other rows than sent")
     for t in touched:
@@ -281,20 +281,18 @@ def _table_stats(written: DataFrame, schema: T.StructType) -> dict[str, tuple[in
     return out
 
 
-def _schema_changes(previous: dict, inserts: DataFrame | None, touched: list[str]) -> list[tuple[str, str, str | None, str]]:
-    """``(table, column, old type, new type)`` for columns a batch adds or retypes (top level)."""
-    if inserts is None:
-        return []
-    new_types = {f.name: f.dataType for f in inserts.schema.fields if f.name != "table_name"}
+def _schema_changes(previous: dict, stats: dict, schema: T.StructType) -> list[tuple[str, str, str | None, str]]:
+    """``(table, column, old type, new type)`` for every top-level column of each table the batch
+    rewrote (old type None: added by the batch). A table's columns are those holding a value
+    (see :func:`_table_stats`)."""
     out = []
-    for t in touched:
-        old = {f.name: f.dataType for f in previous[t].schema.fields} if t in previous else {}
-        for name, dtype in new_types.items():
-            if name not in old:
-                out.append((t, name, None, dtype.simpleString()))
-            elif old[name] != dtype:
-                merged = merge_structs(T.StructType([T.StructField(name, old[name])]), T.StructType([T.StructField(name, dtype)]))
-                out.append((t, name, old[name].simpleString(), merged[name].dataType.simpleString()))
+    for t, (_, cols) in stats.items():
+        if t not in previous:
+            continue
+        old = {f.name: f.dataType for f in previous[t].schema.fields}
+        for name in cols:
+            new_type = schema[name].dataType
+            out.append((t, name, old[name].simpleString() if name in old else None, new_type.simpleString()))
     return out
 
 
