@@ -22,6 +22,7 @@ from datetime import datetime, timedelta
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -34,6 +35,10 @@ _EXACT = re.compile(
 )
 
 
+def _struct(*fields) -> T.StructType:
+    return T.StructType([T.StructField(name, dtype) for name, dtype in fields])
+
+
 def offset_text_to_utc(text: str) -> str | None:
     """UTC text ``yyyy-MM-dd HH:mm:ss.ffffff`` of exact offset text, else None."""
     m = _EXACT.fullmatch(text)
@@ -110,7 +115,7 @@ def timestamp_stats_udf(offset: str = "+1100"):
     """pandas UDF body -> struct(n_converted, n_unchanged, updated_out) for one offset."""
     candidate = re.compile(CANDIDATE_PATTERN.replace(r"\+1100", re.escape(offset)), re.ASCII)
 
-    @F.pandas_udf("n_converted bigint, n_unchanged bigint, updated_out string")
+    @F.pandas_udf(_struct(("n_converted", T.LongType()), ("n_unchanged", T.LongType()), ("updated_out", T.StringType())))
     def stats(bodies: pd.Series) -> pd.DataFrame:
         conv, unch, upd = [], [], []
         for text in bodies:
@@ -127,7 +132,7 @@ def timestamp_stats_udf(offset: str = "+1100"):
     return stats
 
 
-@F.pandas_udf("n_nulled bigint, n_kept_empty bigint")
+@F.pandas_udf(_struct(("n_nulled", T.LongType()), ("n_kept_empty", T.LongType())))
 def empty_object_stats(bodies: pd.Series) -> pd.DataFrame:
     """Members that become null, and ``{}`` array elements that stay, per body."""
     nulled, kept = [], []
@@ -143,7 +148,7 @@ def empty_object_stats(bodies: pd.Series) -> pd.DataFrame:
 
 def stringify_fields_udf(names: list[str]):
     """pandas UDF body -> struct of ``fields.<name>`` rendered as text (absent gives 'None')."""
-    schema = ", ".join(f"`{n}_text` string" for n in names)
+    schema = _struct(*[(f"{n}_text", T.StringType()) for n in names])
 
     @F.pandas_udf(schema)
     def render(bodies: pd.Series) -> pd.DataFrame:
@@ -174,7 +179,7 @@ def issue_record_udf(mapping: dict[str, str], excluded: list[str], offset: str =
     candidate = re.compile(CANDIDATE_PATTERN.replace(r"\+1100", re.escape(offset)), re.ASCII)
     drop = set(excluded)
 
-    @F.pandas_udf("string")
+    @F.pandas_udf(T.StringType())
     def record(bodies: pd.Series, extra: pd.Series) -> pd.Series:
         out = []
         for text, more in zip(bodies, extra):

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The UDFs below are shipped to the Python workers by value, so executors need only pandas,
 # not this package on their path.
@@ -30,16 +31,23 @@ def strip_accents_text(value: str) -> str:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def strip_accents(values: pd.Series) -> pd.Series:
     """Column version of :func:`strip_accents_text`; null stays null.
 
     Values repeat a lot (summaries are refetched), so each distinct value of a batch is
     decomposed once.
     """
-    uniques = values.dropna().unique()
-    mapping = {v: strip_accents_text(v) for v in uniques}
-    return values.map(mapping)
+    mapping: dict[str, str] = {}
+    out = []
+    for v in values:
+        if not isinstance(v, str):
+            out.append(None)
+            continue
+        if v not in mapping:
+            mapping[v] = strip_accents_text(v)
+        out.append(mapping[v])
+    return pd.Series(out, dtype=object)
 
 
 def clean_name(name: Column) -> Column:

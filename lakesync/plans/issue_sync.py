@@ -87,8 +87,9 @@ class IssueFamily:
         return [t for t in self.table_names if tables.exists(self.spark, self.ident(t))]
 
     def rows(self) -> DataFrame | None:
-        """``jira, table_name`` + lineage of every row of the family (the family's key index).
+        """``jira, table_name`` + lineage of every key the family has applied (its key index).
 
+        ``table_name`` is null for a key whose latest fetch was of an excluded or unknown type.
         The index is rewritten with each batch, so finding where a key lives never scans the
         type tables themselves.
         """
@@ -201,19 +202,19 @@ def apply_batch(
     keys = spark.read.parquet(keys_dir)
     records_dir = fresh_dir(spark, "sync-records")
     clean_records(win, field_mapping(dictionary), settings).write.partitionBy("table_name").text(records_dir)
-    inserts = spark.read.options(**settings.json_options).json(records_dir)
-    if "table_name" not in inserts.columns:
-        inserts = None
+    with_rows = {r["table_name"] for r in keys.where(F.col("table_name").isNotNull()).select("table_name").distinct().collect()}
+    inserts = spark.read.options(**settings.json_options).json(records_dir) if with_rows else None
     if full:
         touched = list(family.table_names)
     else:
         hit = set()
         if index is not None:
-            hit = {r["table_name"] for r in index.join(keys.select(KEY), KEY, "left_semi").select("table_name").distinct().collect()}
-        new_rows = set()
-        if inserts is not None:
-            new_rows = {r["table_name"] for r in keys.where(F.col("table_name").isNotNull()).select("table_name").distinct().collect()}
-        touched = [t for t in family.table_names if t in hit or t in new_rows]
+            hit = {
+                r["table_name"]
+                for r in index.join(keys.select(KEY), KEY, "left_semi").where(F.col("table_name").isNotNull())
+                .select("table_name").distinct().collect()
+            }
+        touched = [t for t in family.table_names if t in hit or t in with_rows]
     previous = {t: spark.table(family.ident(t)) for t in touched if t in existing and not full}
     # One schema for the batch folder: every touched table's columns, plus the new records'.
     schema = T.StructType([])
@@ -254,7 +255,9 @@ def apply_batch(
             spark.sql(f"CREATE OR REPLACE VIEW {ident} AS SELECT {empty} WHERE false")
         result = tables.WriteResult(ident, "overwrite", n, before, tables._stamp(spark, ident, view=True), rows_checked=True)
         tables.verify_write(spark, result)
-    new_index = keys.where(F.col("table_name").isNotNull()).select(KEY, "table_name", *LINEAGE)
+    # Keys whose latest fetch went to no table stay in the index with a null table, so an older
+    # fetch replayed later cannot bring them back.
+    new_index = keys.select(KEY, "table_name", *LINEAGE)
     if index is not None:
         new_index = index.join(keys.select(KEY), KEY, "left_anti").unionByName(new_index)
     tables.publish(new_index, family.ident(KEY_INDEX_TABLE), fresh_dir(spark, "sync-index"))
