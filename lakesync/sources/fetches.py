@@ -57,8 +57,10 @@ def parse_bodies(fetches: DataFrame, body_col: str = "body") -> DataFrame:
     object keeps its last value, as common JSON readers do.
     """
     fetches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    v = F.try_parse_json(F.col(body_col))
-    parsed = fetches.withColumn("v", v)
+    # The parse is produced by a one-element generator: filters on the parsed value cannot be
+    # pushed below it, so Catalyst never copies the (costly) parse into a pushed-down filter.
+    v = F.explode(F.array(F.try_parse_json(F.col(body_col))))
+    parsed = fetches.select("*", v.alias("v"))
     key = text_at(F.col("v"), "$.key")
     return (
         parsed.withColumn("is_object", F.coalesce(is_object_at(F.col("v")), F.lit(False)))
