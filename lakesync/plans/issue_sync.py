@@ -196,12 +196,14 @@ def apply_batch(
     if index is not None:
         current = index.groupBy(KEY).agg(F.max(run_position()).alias("cur"))
         win = win.join(current, KEY, "left").where(F.col("cur").isNull() | (run_position() > F.col("cur"))).drop("cur")
-    # Land the batch once: keys (deleted everywhere) and clean records (inserted by type).
+    # Land the batch's winners once (a written table cuts the lineage): their keys are deleted
+    # everywhere, their clean records inserted by type. Key reads skip the body column.
     keys_dir = fresh_dir(spark, "sync-keys")
-    win.select(KEY, "table_name", *LINEAGE, "updated_utc").write.parquet(keys_dir)
-    keys = spark.read.parquet(keys_dir)
+    win.select(KEY, "table_name", *LINEAGE, "updated_utc", "body").write.parquet(keys_dir)
+    landed = spark.read.parquet(keys_dir)
+    keys = landed.drop("body")
     records_dir = fresh_dir(spark, "sync-records")
-    clean_records(win, field_mapping(dictionary), settings).write.partitionBy("table_name").text(records_dir)
+    clean_records(landed, field_mapping(dictionary), settings).write.partitionBy("table_name").text(records_dir)
     with_rows = {r["table_name"] for r in keys.where(F.col("table_name").isNotNull()).select("table_name").distinct().collect()}
     inserts = spark.read.options(**settings.json_options).json(records_dir) if with_rows else None
     if full:
