@@ -24,7 +24,7 @@ from lakesync.operators.naming import issue_type_tables as build_type_tables
 from lakesync.operators.naming import name_clash_report as build_clash_report
 from lakesync.operators.lookup import small_side
 from lakesync.session import fresh_dir, read_table
-from lakesync.sources.fetches import land_issue_pages as land
+from lakesync.sources.fetches import check_pages, read_stored_landing, store_landing
 from lakesync.sources.fetches import field_time, parse_bodies, text_at
 
 
@@ -32,15 +32,21 @@ def _fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_bodies(read_table(spark, tables_dir, "issue_fetches"))
 
 
+def _landing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Validate the landed pages, store them once by run, and read the stored copy back."""
+    folder = fresh_dir(spark, "landing")
+    store_landing(check_pages(read_table(spark, tables_dir, "issue_fetches")), folder, "all")
+    return read_stored_landing(spark, folder)
+
+
 def land_issue_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed landed rows, one per valid fetch; unusable bodies go to quarantine."""
-    landed, _ = land(read_table(spark, tables_dir, "issue_fetches"))
-    return landed
+    """Parsed landed rows, one per valid fetch, as stored; unusable bodies went to quarantine."""
+    return _landing(spark, tables_dir)[0]
 
 
 def land_issue_pages_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, quarantine = land(read_table(spark, tables_dir, "issue_fetches"))
-    return quarantine
+    """Rows set aside by validation, as stored: ``fetch_id, run_id, reason``."""
+    return _landing(spark, tables_dir)[1]
 
 
 def issue_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,19 +97,17 @@ def field_time(v: Column, field: str, offset: str = NOUMEA_OFFSET) -> Column:
     return parse_offset_timestamp(text_at(v, f"$.fields.{field}"), offset)
 
 
-def land_issue_pages(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate landed rows; return ``(landed, quarantine)``, each with one row per fetch_id.
+def check_pages(fetches: DataFrame) -> DataFrame:
+    """One row per distinct fetch_id: the parsed envelope and ``reason`` (null when usable).
 
-    ``landed``: ``fetch_id, run_id, issue_key, issue_id, issue_type, project_key, updated_text``
-    for bodies that are JSON objects with a non-empty string key and an ``issuetype.name``.
-    ``quarantine``: ``fetch_id, run_id, reason`` for the others, with reason ``not_json``,
-    ``no_key`` or ``no_type``. Together they hold every distinct fetch_id exactly once.
-    The envelope is read through :data:`ENVELOPE_SCHEMA`; values keep their text.
+    Usable: the body is a JSON object with a non-empty string key and an ``issuetype.name``.
+    Otherwise ``reason`` is ``not_json``, ``no_key`` or ``no_type``. The envelope is read
+    through :data:`ENVELOPE_SCHEMA`; values keep their text.
     """
     parsed = parse_bodies(fetches)
     env = F.try_variant_get(F.col("v"), "$", ENVELOPE_SCHEMA)
     has_type = env["fields"]["issuetype"]["name"].isNotNull()
-    checked = parsed.select(
+    return parsed.select(
         "fetch_id",
         "run_id",
         F.when(~F.col("is_object"), F.lit(REASON_NOT_JSON))
@@ -122,6 +120,43 @@ def land_issue_pages(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
         text_at(F.col("v"), "$.fields.project.key").alias("project_key"),
         text_at(F.col("v"), "$.fields.updated").alias("updated_text"),
     ).dropDuplicates(["fetch_id"])
-    landed = checked.where(F.col("reason").isNull()).drop("reason")
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(landed, quarantine)`` from :func:`check_pages` output (or its stored copy)."""
+    landed = checked.where(F.col("reason").isNull()).select(
+        "fetch_id", "run_id", "issue_key", "issue_id", "issue_type", "project_key", "updated_text"
+    )
     quarantine = checked.where(F.col("reason").isNotNull()).select("fetch_id", "run_id", "reason")
     return landed, quarantine
+
+
+def land_issue_pages(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validate landed rows; return ``(landed, quarantine)``, each with one row per fetch_id.
+
+    Together they hold every distinct fetch_id exactly once (see :func:`check_pages`).
+    """
+    return split_checked(check_pages(fetches))
+
+
+CHECKED_SCHEMA = (
+    "fetch_id bigint, run_id bigint, reason string, issue_key string, issue_id string, issue_type string, "
+    "project_key string, updated_text string"
+)
+
+
+def store_landing(checked: DataFrame, folder: str, batch: str) -> str:
+    """Write a validated batch once, to ``<folder>/batch=<batch>``; return that path.
+
+    A sync run lands its own batch (``batch`` = its run id); landing the same batch again
+    replaces it and leaves the other batches alone. The batch is written by one job, without
+    per-run partitioning, so a replay of many runs does not create a folder per run.
+    """
+    path = f"{folder}/batch={batch}"
+    checked.select(*[c.split()[0] for c in CHECKED_SCHEMA.split(", ")]).write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_stored_landing(spark, folder: str) -> tuple[DataFrame, DataFrame]:
+    """``(landed, quarantine)`` from every batch stored by :func:`store_landing` under ``folder``."""
+    return split_checked(spark.read.schema(CHECKED_SCHEMA).parquet(f"{folder}/batch=*"))
