@@ -247,3 +247,120 @@ def test_estimates_within_bounds(spark, sf001, duck_sf001, name):
                 target = math.ceil(q * n)
                 ranks = [i + 1 for i, v in enumerate(values) if abs(v - r[col]) < 1e-6]
                 assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+_STRICT = re.compile(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{1,6})\+1100", re.ASCII)
+
+
+def _utc(text):
+    import datetime as dt
+
+    if not isinstance(text, str):
+        return None
+    m = _STRICT.fullmatch(text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s, f = m.groups()
+    try:
+        return dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s), int(f.ljust(6, "0"))) - dt.timedelta(hours=11)
+    except ValueError:
+        return None
+
+
+def _latest(sf001, need_fields=False):
+    """Latest version per key: greatest strict update time (unparseable lowest), fetched_at, fetch_id."""
+    best = {}
+    for fid, row, obj in _objects(sf001):
+        if not _valid(obj) or (need_fields and not isinstance(obj.get("fields"), dict)):
+            continue
+        f = obj.get("fields") if isinstance(obj.get("fields"), dict) else {}
+        u = _utc(f.get("updated"))
+        rank = (u is not None, u or 0, row["fetched_at"], fid)
+        if obj["key"] not in best or rank > best[obj["key"]][0]:
+            best[obj["key"]] = (rank, obj)
+    return {k: v[1] for k, v in best.items()}
+
+
+def test_subtask_roots_follow_parents(spark, sf001):
+    latest = _latest(sf001)
+    parent = {}
+    for k, obj in latest.items():
+        f = obj.get("fields") if isinstance(obj.get("fields"), dict) else {}
+        p = f.get("parent")
+        parent[k] = p.get("key") if isinstance(p, dict) and isinstance(p.get("key"), str) else None
+    expected = []
+    for k in latest:
+        seen, cur, depth = {k}, k, 0
+        root = None
+        while True:
+            p = parent.get(cur)
+            if p is None:
+                root = cur
+                break
+            depth += 1
+            if p in seen:
+                root, depth = None, None
+                break
+            if p not in latest:
+                root = p
+                break
+            seen.add(p)
+            cur = p
+        expected.append((k, root, depth))
+    assert_same_rows(run_reports.subtask_roots(spark, sf001).collect(), expected)
+
+
+def test_field_fill_rates(spark, sf001):
+    latest = _latest(sf001, need_fields=True)
+    present, filled = {}, {}
+    for obj in latest.values():
+        for name, value in obj["fields"].items():
+            present[name] = present.get(name, 0) + 1
+            ok = value is not None and value != {} and value != [] and value != ""
+            filled[name] = filled.get(name, 0) + ok
+    n = len(latest)
+    expected = [(k, present[k], filled[k], filled[k] / n) for k in present]
+    assert_same_rows(issue_reports.field_fill_rates(spark, sf001).collect(), expected)
+
+
+def test_blank_text_audit(spark, sf001):
+    from lakesync.jobs import replication_reports
+
+    white = set("\t\n\x0b\x0c\r \x85\xa0     　") | {chr(c) for c in range(0x2000, 0x200B)}
+    codes = [r["account_code"] for r in pq.read_table(f"{sf001}/ledger_lines.parquet").to_pylist()]
+    classes = {}
+    for c in codes:
+        if c is None:
+            k = "null"
+        elif c == "":
+            k = "empty"
+        elif all(ch in white for ch in c):
+            k = "blank"
+        elif c[0] in white or c[-1] in white:
+            k = "padded"
+        else:
+            k = "clean"
+        classes.setdefault(k, []).append(c)
+    expected = [(k, len(v), len({x for x in v if x is not None})) for k, v in classes.items()]
+    assert_same_rows(replication_reports.blank_text_audit(spark, sf001).collect(), expected)
+
+
+def test_to_utc(spark, sf001):
+    import datetime as dt
+
+    texts = set()
+    for _, _, obj in _objects(sf001):
+        f = obj.get("fields")
+        if isinstance(f, dict) and isinstance(f.get("updated"), str):
+            texts.add(f["updated"])
+    pattern = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}(Z|[+-]\d{2}:?\d{2})", re.ASCII)
+    expected = []
+    for t in texts:
+        out = t
+        if pattern.fullmatch(t):
+            try:
+                out = dt.datetime.strptime(t, "%Y-%m-%dT%H:%M:%S.%f%z").astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+            except ValueError:
+                out = t
+        expected.append((t, out))
+    assert_same_rows(issue_reports.to_utc(spark, sf001).collect(), expected)
