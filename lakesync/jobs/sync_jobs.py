@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,9 +89,10 @@ def family_rows(family: IssueFamily, updated_col: str) -> DataFrame | None:
     return out
 
 
-def ordered_runs(runs: DataFrame, project: str) -> list:
-    """A project's runs in run order (started_at, run_id): run metadata, a small driver list."""
-    return runs.where(F.col("project_key") == project).orderBy("started_at", "run_id").select("run_id").collect()
+def first_run(runs: DataFrame, project: str) -> DataFrame:
+    """The project's first run in run order (started_at, run_id), as a one-row run table."""
+    first = runs.where(F.col("project_key") == project).agg(F.min(F.struct("started_at", "run_id")).alias("f"))
+    return runs.join(first.select(F.col("f.run_id").alias("run_id")), "run_id", "left_semi")
 
 
 def sync_issues_full(
@@ -105,10 +106,7 @@ def sync_issues_full(
     fetches, runs, dictionary, type_tables = _inputs(spark, tables_dir)
     settings = SyncSettings(project, excluded_types, excluded_fields)
     family = new_family(spark, project, type_tables, settings)
-    run_ids = ordered_runs(runs, project)
-    if run_ids:
-        first = runs.where(F.col("run_id") == run_ids[0]["run_id"])
-        apply_batch(family, fetches, first, dictionary, type_tables, settings)
+    apply_batch(family, fetches, first_run(runs, project), dictionary, type_tables, settings)
     out = family_rows(family, cursor_column(dictionary))
     return out.select("table_name", "issue_key", "issue_id", "updated_utc")
 
@@ -124,25 +122,30 @@ def replay_runs(
 ) -> IssueFamily:
     """Full load from each project's first run, then every later run, in ``batches`` upserts.
 
-    Runs are taken in run order (started_at, run_id) and failed runs are skipped. Since a
-    batch only replaces a key's row by a newer one, grouping the runs into batches gives the
-    same family as applying them one at a time.
+    Runs are grouped by start time, in order, and failed runs are skipped. Since a batch only
+    replaces a key's row by a newer one, grouping the runs into batches gives the same family as
+    applying them one at a time.
     """
     family = new_family(spark, settings.project, type_tables, settings)
-    usable = runs.where(F.col("status") != "failed")
-    first_per_project = Window.partitionBy("project_key").orderBy("started_at", "run_id")
-    ranked = usable.select("*", F.row_number().over(first_per_project).alias("nth"))
-    apply_batch(family, fetches, ranked.where("nth = 1").drop("nth"), dictionary, type_tables, settings)
-    later = ranked.where("nth > 1").drop("nth")
-    order = Window.orderBy("started_at", "run_id")
-    numbered = later.select("*", F.row_number().over(order).alias("seq")).cache()
-    n = numbered.count()
-    if n:
-        size = -(-n // batches)
-        for start in range(1, n + 1, size):
-            chunk = numbered.where((F.col("seq") >= start) & (F.col("seq") < start + size)).drop("seq")
-            apply_batch(family, fetches, chunk, dictionary, type_tables, settings)
-    numbered.unpersist()
+    usable = runs.where(F.col("status") != "failed").select("run_id", "project_key", "started_at")
+    # First run of each project: an aggregation (partial, so a project with most of the runs
+    # does not land in one task), not a window.
+    firsts = usable.groupBy("project_key").agg(F.min(F.struct("started_at", "run_id")).alias("first")).select(
+        F.col("first.run_id").alias("run_id")
+    )
+    first_runs = usable.join(firsts, "run_id", "left_semi")
+    apply_batch(family, fetches, first_runs, dictionary, type_tables, settings)
+    later = usable.join(firsts, "run_id", "left_anti")
+    # Later runs are cut into ``batches`` equal spans of start time, in order.
+    span = later.agg(F.min("started_at").alias("lo"), F.max("started_at").alias("hi")).collect()[0]
+    if span["lo"] is None:
+        return family
+    width = max((span["hi"] - span["lo"]).total_seconds(), 1e-6) / batches
+    offset = F.timestamp_diff("MICROSECOND", F.lit(span["lo"].isoformat(sep=" ")).cast("timestamp_ntz"), F.col("started_at")) / 1e6
+    numbered = later.withColumn("batch", F.least(F.floor(offset / width), F.lit(batches - 1)))
+    for b in range(batches):
+        chunk = numbered.where(F.col("batch") == b).drop("batch")
+        apply_batch(family, fetches, chunk, dictionary, type_tables, settings)
     return family
 
 
