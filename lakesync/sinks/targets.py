@@ -54,8 +54,8 @@ class FolderTarget:
         return self.spark.read.parquet(self.path(dataset, table)).columns
 
     def drop(self, dataset: str, table: str) -> None:
-        p, fs = _fs(self.spark, self.path(dataset, table))
-        fs.delete(p, True)
+        """Nothing to do: an overwrite replaces a folder's data and schema together, so a table
+        whose columns drifted is recreated by the write itself."""
 
     def read(self, dataset: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(dataset, table))
