@@ -41,9 +41,13 @@ def is_unsupported(data_type) -> F.Column:
 
 
 def supported_columns(catalog: DataFrame, columns: DataFrame) -> DataFrame:
-    """Columns kept for a copy (binary, array and map columns dropped), with the table name."""
+    """Columns kept for a copy (binary, array and map columns dropped), with the table name.
+
+    A column listed twice (the same table and position) is kept once.
+    """
     return (
-        columns.where(~is_unsupported(F.col("data_type")))
+        columns.dropDuplicates(["table_oid", "ordinal"])
+        .where(~is_unsupported(F.col("data_type")))
         .join(catalog.select("table_oid", "table_name"), "table_oid")
         .select("table_oid", "table_name", "column_name", "ordinal", "data_type")
     )
