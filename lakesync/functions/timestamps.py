@@ -58,7 +58,7 @@ def parse_offset_timestamp(text: Column, offset: str = NOUMEA_OFFSET) -> Column:
     """
     pattern = "^" + _LOCAL + re.escape(offset) + "$"
     local = _local_ntz(text, pattern)
-    return F.timestamp_add("MINUTE", F.lit(-offset_minutes(offset)), local)
+    return shift_minutes(local, -offset_minutes(offset))
 
 
 def parse_any_offset_timestamp(text: Column) -> Column:
@@ -71,7 +71,7 @@ def parse_any_offset_timestamp(text: Column) -> Column:
     minutes = F.when(off == "Z", F.lit(0)).otherwise(
         sign * (F.substring(digits, 1, 2).try_cast("int") * 60 + F.substring(digits, 3, 2).try_cast("int"))
     )
-    return F.timestamp_add("MINUTE", -minutes, local)
+    return shift_minutes(local, -minutes)
 
 
 def utc_text(ts: Column) -> Column:
@@ -93,34 +93,73 @@ def cursor_text(ts_utc: Column, offset: str = NOUMEA_OFFSET) -> Column:
 
     ``2024-02-29 21:15:30.123`` UTC gives ``2024/03/01 08:15``; seconds are truncated.
     """
-    local = F.timestamp_add("MINUTE", F.lit(offset_minutes(offset)), ts_utc)
+    local = shift_minutes(ts_utc, offset_minutes(offset))
     return F.date_format(local, "yyyy/MM/dd HH:mm")
 
 
 def parse_cursor_text(text: str, offset: str = NOUMEA_OFFSET) -> Column:
     """UTC ``timestamp_ntz`` of a cursor given as local ``yyyy/MM/dd HH:mm`` text."""
     local = F.to_timestamp_ntz(F.lit(text), F.lit("yyyy/MM/dd HH:mm"))
-    return F.timestamp_add("MINUTE", F.lit(-offset_minutes(offset)), local)
+    return shift_minutes(local, -offset_minutes(offset))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """``end - start`` in seconds as double, exact to the microsecond, zone independent."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+    """``end - start`` of two ``timestamp_ntz`` in seconds as double, exact to the microsecond,
+    whatever the session time zone."""
+    return (epoch_micros(end) - epoch_micros(start)) / F.lit(1_000_000.0)
 
 
-_EPOCH = "1970-01-01 00:00:00"
+_DAY_MICROS = 86_400_000_000
 
 
 def epoch_micros(ts_ntz: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a UTC ``timestamp_ntz`` (zone independent)."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts_ntz)
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, read off its wall-clock fields.
+
+    Spark's timestamp arithmetic on ``timestamp_ntz`` goes through the session time zone (a
+    daylight saving gap there moves the result); date and time-of-day fields do not.
+    """
+    days = F.unix_date(F.to_date(ts_ntz)).cast("long")
+    seconds = F.hour(ts_ntz) * 3600 + F.minute(ts_ntz) * 60
+    fraction = (F.date_part(F.lit("SECOND"), ts_ntz) * 1_000_000).cast("long")
+    return days * _DAY_MICROS + seconds.cast("long") * 1_000_000 + fraction
 
 
 def ntz_from_micros(micros: Column) -> Column:
-    """Inverse of :func:`epoch_micros`."""
-    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH).cast("timestamp_ntz"))
+    """Inverse of :func:`epoch_micros`: the wall clock ``micros`` after 1970-01-01 00:00."""
+    days = F.floor(micros / F.lit(_DAY_MICROS))
+    rest = micros - days * F.lit(_DAY_MICROS)
+    day = F.date_from_unix_date(days.cast("int"))
+    hour = F.floor(rest / F.lit(3_600_000_000))
+    minute = F.floor((rest - hour * 3_600_000_000) / F.lit(60_000_000))
+    sec = ((rest - hour * 3_600_000_000 - minute * 60_000_000) / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.try_make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour.cast("int"), minute.cast("int"), sec)
+
+
+def shift_minutes(ts_ntz: Column, minutes) -> Column:
+    """``ts_ntz`` plus a number of minutes (negative to go back), on the wall clock itself."""
+    delta = (minutes if isinstance(minutes, Column) else F.lit(minutes)).cast("long") * 60_000_000
+    return ntz_from_micros(epoch_micros(ts_ntz) + delta)
 
 
 def instant_to_utc_ntz(ts: Column) -> Column:
     """UTC wall clock (``timestamp_ntz``) of an instant (``timestamp``), zone independent."""
     return ntz_from_micros(F.unix_micros(ts))
+
+
+_UTC_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d\.\d{6})$"
+
+
+def parse_utc_text(text: Column) -> Column:
+    """``timestamp_ntz`` of UTC text written by :func:`utc_text`; other text gives null."""
+    return _local_ntz(text, _UTC_TEXT)
+
+
+def truncate_ntz(ts_ntz: Column, unit: str) -> Column:
+    """Truncate a ``timestamp_ntz`` to the ``minute`` or ``hour``, on the wall clock itself.
+
+    ``date_trunc`` goes through the session time zone and moves times that fall in a daylight
+    saving gap of that zone; whole minutes and hours since the epoch do not.
+    """
+    step = {"minute": 60_000_000, "hour": 3_600_000_000}[unit]
+    micros = epoch_micros(ts_ntz)
+    return ntz_from_micros(F.floor(micros / F.lit(step)) * F.lit(step))

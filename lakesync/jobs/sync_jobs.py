@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.functions.timestamps import instant_to_utc_ntz
+from lakesync.functions.timestamps import instant_to_utc_ntz, parse_utc_text, seconds_between
 from lakesync.operators.naming import field_dictionary, issue_type_tables
 from lakesync.plans.issue_sync import (
     KEY,
@@ -61,10 +61,7 @@ def utc_column(df: DataFrame, name: str) -> F.Column:
         return instant_to_utc_ntz(F.col(name))
     if isinstance(dtype, T.TimestampNTZType):
         return F.col(name)
-    text = F.col(name).cast("string")
-    return F.when(
-        text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}$"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
-    ).cast("timestamp_ntz")
+    return parse_utc_text(F.col(name).cast("string"))
 
 
 def family_rows(family: IssueFamily, updated_col: str) -> DataFrame | None:
@@ -141,7 +138,7 @@ def replay_runs(
     if span["lo"] is None:
         return family
     width = max((span["hi"] - span["lo"]).total_seconds(), 1e-6) / batches
-    offset = F.timestamp_diff("MICROSECOND", F.lit(span["lo"].isoformat(sep=" ")).cast("timestamp_ntz"), F.col("started_at")) / 1e6
+    offset = seconds_between(F.lit(span["lo"].isoformat(sep=" ")).cast("timestamp_ntz"), F.col("started_at"))
     numbered = later.withColumn("batch", F.least(F.floor(offset / width), F.lit(batches - 1)))
     for b in range(batches):
         chunk = numbered.where(F.col("batch") == b).drop("batch")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesync.functions.timestamps import seconds_between
+from lakesync.functions.timestamps import seconds_between, truncate_ntz
 from lakesync.sources.fetches import field_time
 
 
@@ -63,7 +63,7 @@ def run_cursors(valid_rows: DataFrame, runs: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return ordered.select(
-        "run_id", "project_key", "started_at", F.date_trunc("minute", F.max("run_max").over(w)).alias("cursor")
+        "run_id", "project_key", "started_at", truncate_ntz(F.max("run_max").over(w), "minute").alias("cursor")
     )
 
 
@@ -80,7 +80,7 @@ def stale_update_stamps(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     return (
         rows.join(cursors, "run_id")
         .where(F.col("updated_utc").isNotNull() & F.col("cursor").isNotNull() & (F.col("updated_utc") <= F.col("cursor")))
-        .select("fetch_id", "run_id", "issue_key", "updated_utc", F.col("cursor").cast("timestamp_ntz").alias("cursor"))
+        .select("fetch_id", "run_id", "issue_key", "updated_utc", "cursor")
     )
 
 

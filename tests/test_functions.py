@@ -156,3 +156,17 @@ def test_stringify_udf_reads_python_numbers(spark):
     udf = json_walk.stringify_fields_udf(["labels", "customfield_10102"])
     got = [tuple(r[0]) for r in df.select(udf(F.col("body"))).collect()]
     assert got == [("x, y", "3.0"), ("None", "5")]
+
+
+def test_wall_clock_helpers_ignore_daylight_saving_gaps(spark):
+    from lakesync.functions.timestamps import parse_utc_text, truncate_ntz
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("2025-03-09 02:16:54.627000",)], "t string").select(parse_utc_text(F.col("t")).alias("ts"))
+        row = df.select("ts", truncate_ntz(F.col("ts"), "hour").alias("h"), truncate_ntz(F.col("ts"), "minute").alias("m")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["ts"] == dt.datetime(2025, 3, 9, 2, 16, 54, 627000)
+    assert row["h"] == dt.datetime(2025, 3, 9, 2, 0) and row["m"] == dt.datetime(2025, 3, 9, 2, 16)
