@@ -66,12 +66,13 @@ def parse_any_offset_timestamp(text: Column) -> Column:
     pattern = "^" + _LOCAL + _ANY_OFFSET + "$"
     local = _local_ntz(text, pattern)
     off = F.regexp_extract(text, pattern, 7)
-    sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     digits = F.regexp_replace(off, "[^0-9]", "")
-    minutes = F.when(off == "Z", F.lit(0)).otherwise(
-        sign * (F.substring(digits, 1, 2).try_cast("int") * 60 + F.substring(digits, 3, 2).try_cast("int"))
+    zone = F.when(off == "Z", F.lit("+00:00")).otherwise(
+        F.concat(F.substring(off, 1, 1), F.substring(digits, 1, 2), F.lit(":"), F.substring(digits, 3, 2))
     )
-    return shift_minutes(local, -minutes)
+    # Offsets beyond what a zone can carry (over 18 hours) do not parse.
+    usable = (off == "Z") | (F.substring(digits, 1, 2).try_cast("int") * 60 + F.substring(digits, 3, 2).try_cast("int") <= 18 * 60)
+    return F.when(usable, F.convert_timezone(zone, F.lit("+00:00"), local))
 
 
 def utc_text(ts: Column) -> Column:
@@ -135,10 +136,20 @@ def ntz_from_micros(micros: Column) -> Column:
     return F.try_make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour.cast("int"), minute.cast("int"), sec)
 
 
-def shift_minutes(ts_ntz: Column, minutes) -> Column:
-    """``ts_ntz`` plus a number of minutes (negative to go back), on the wall clock itself."""
-    delta = (minutes if isinstance(minutes, Column) else F.lit(minutes)).cast("long") * 60_000_000
-    return ntz_from_micros(epoch_micros(ts_ntz) + delta)
+def offset_zone(minutes: int) -> str:
+    """Fixed-offset zone id for a number of minutes east of UTC, e.g. ``+11:00``."""
+    sign = "+" if minutes >= 0 else "-"
+    h, m = divmod(abs(minutes), 60)
+    return f"{sign}{h:02d}:{m:02d}"
+
+
+def shift_minutes(ts_ntz: Column, minutes: int) -> Column:
+    """``ts_ntz`` plus ``minutes`` on the wall clock (negative to go back).
+
+    Done as a conversion between two fixed-offset zones, which involves no daylight saving and
+    no session time zone, and evaluates ``ts_ntz`` once.
+    """
+    return F.convert_timezone(F.lit("+00:00"), F.lit(offset_zone(minutes)), ts_ntz)
 
 
 def instant_to_utc_ntz(ts: Column) -> Column:
