@@ -170,3 +170,11 @@ def test_wall_clock_helpers_ignore_daylight_saving_gaps(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row["ts"] == dt.datetime(2025, 3, 9, 2, 16, 54, 627000)
     assert row["h"] == dt.datetime(2025, 3, 9, 2, 0) and row["m"] == dt.datetime(2025, 3, 9, 2, 16)
+
+
+def test_shared_dir_comes_from_the_session(spark):
+    from lakesync.session import fresh_dir, shared_dir
+
+    root = shared_dir(spark)
+    assert root and fresh_dir(spark, "x").startswith(root + "/x-")
+    assert fresh_dir(spark, "x") != fresh_dir(spark, "x")

@@ -364,3 +364,24 @@ def test_to_utc(spark, sf001):
                 out = t
         expected.append((t, out))
     assert_same_rows(issue_reports.to_utc(spark, sf001).collect(), expected)
+
+
+def test_exclude_fields_join_path_matches_inline_path(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from lakesync.operators.issues import exclude_fields
+    from lakesync.operators.lookup import MAX_SMALL_ROWS
+    from lakesync.operators.naming import field_dictionary
+    from lakesync.session import read_table
+    from lakesync.sources.fetches import parse_bodies
+
+    parsed = parse_bodies(read_table(spark, sf001, "issue_fetches"))
+    small = field_dictionary(read_table(spark, sf001, "issue_fields"))
+    # Ids made up for the test, matching no field: they only push the dictionary past the inline limit.
+    filler = spark.range(MAX_SMALL_ROWS + 1).select(
+        F.concat(F.lit("unused_"), F.col("id").cast("string")).alias("field_id"), F.lit("x").alias("column_name")
+    )
+    excluded = ["Description", "summary"]
+    inline = exclude_fields(parsed, small, excluded)
+    joined = exclude_fields(parsed, small.unionByName(filler), excluded)
+    assert_same_rows(joined.collect(), inline.collect())
