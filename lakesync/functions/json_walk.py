@@ -15,9 +15,11 @@ This module imports nothing from the package, and is shipped to the workers by v
 from __future__ import annotations
 
 import json
+import math
 import re
 import sys
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -91,6 +93,9 @@ def render_value(value) -> str:
     """Flat text of a JSON value as Python shows it: lists joined by ``", "``, None, True."""
     if isinstance(value, list):
         return ", ".join(render_value(v) for v in value)
+    if isinstance(value, float) and math.isfinite(value):
+        text = format(Decimal(repr(value)), "f")  # plain notation, also for very large and small numbers
+        return text if "." in text else f"{text}.0"
     return str(value)
 
 

@@ -17,11 +17,8 @@ from pyspark.sql import functions as F
 NOUMEA_OFFSET = "+1100"
 NOUMEA_ZONE = "Pacific/Noumea"
 
-# Text written back by the converters: UTC, six fractional digits.
-UTC_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 _LOCAL = r"(\d{4})-(\d{2})-(\d{2})T([01]\d|2[0-3]):([0-5]\d):([0-5]\d\.\d{1,6})"
-_ANY_OFFSET = r"(Z|[+-]\d{2}:?\d{2})"
+_ANY_OFFSET = r"(Z|[+-]\d{2}:?[0-5]\d)"
 
 
 def _local_ntz(text: Column, pattern: str) -> Column:
@@ -56,14 +53,14 @@ def parse_offset_timestamp(text: Column, offset: str = NOUMEA_OFFSET) -> Column:
     The fraction has 1 to 6 digits, the date must exist and nothing may follow; any other
     text gives null.
     """
-    pattern = "^" + _LOCAL + re.escape(offset) + "$"
+    pattern = "^" + _LOCAL + re.escape(offset) + r"\z"
     local = _local_ntz(text, pattern)
     return shift_minutes(local, -offset_minutes(offset))
 
 
 def parse_any_offset_timestamp(text: Column) -> Column:
     """UTC ``timestamp_ntz`` of ISO text with 1-6 fractional digits and any offset, else null."""
-    pattern = "^" + _LOCAL + _ANY_OFFSET + "$"
+    pattern = "^" + _LOCAL + _ANY_OFFSET + r"\z"
     local = _local_ntz(text, pattern)
     off = F.regexp_extract(text, pattern, 7)
     digits = F.regexp_replace(off, "[^0-9]", "")
@@ -76,8 +73,9 @@ def parse_any_offset_timestamp(text: Column) -> Column:
 
 
 def utc_text(ts: Column) -> Column:
-    """Render a UTC timestamp as ``yyyy-MM-dd HH:mm:ss.ffffff``."""
-    return F.date_format(ts, UTC_TEXT_FORMAT)
+    """Render a UTC ``timestamp_ntz`` as ``yyyy-MM-dd HH:mm:ss.ffffff``, whatever the session time zone."""
+    text = ts.cast("string")  # without trailing zeros of the fraction
+    return F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
 
 
 def to_utc_text(text: Column) -> Column:
@@ -95,7 +93,7 @@ def cursor_text(ts_utc: Column, offset: str = NOUMEA_OFFSET) -> Column:
     ``2024-02-29 21:15:30.123`` UTC gives ``2024/03/01 08:15``; seconds are truncated.
     """
     local = shift_minutes(ts_utc, offset_minutes(offset))
-    return F.date_format(local, "yyyy/MM/dd HH:mm")
+    return F.translate(F.substring(local.cast("string"), 1, 16), "-", "/")
 
 
 def parse_cursor_text(text: str, offset: str = NOUMEA_OFFSET) -> Column:
@@ -157,7 +155,7 @@ def instant_to_utc_ntz(ts: Column) -> Column:
     return ntz_from_micros(F.unix_micros(ts))
 
 
-_UTC_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d\.\d{6})$"
+_UTC_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d\.\d{6})\z"
 
 
 def parse_utc_text(text: Column) -> Column:

@@ -191,8 +191,8 @@ def json_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
     timestamps, all-null members dropped); the result lists every field, nested ones included.
     """
     fetches, runs, dictionary, type_tables = _inputs(spark, tables_dir)
-    settings = SyncSettings("*", excluded_types=())
-    routed = route(winners(batch_rows(fetches, runs)), type_tables, settings.excluded_types)
+    settings = SyncSettings("*", excluded_types=(), excluded_fields=())
+    routed = winners(batch_rows(fetches, runs)).withColumn("table_name", F.lit("all"))  # unknown types too
     folder = fresh_dir(spark, "infer-records")
     clean_records(routed, field_mapping(dictionary), settings).select("record").write.text(folder)
     schema = spark.read.options(**settings.json_options).json(folder).schema
@@ -202,7 +202,7 @@ def json_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_issue_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full load of every issue's latest fetch into the type tables; their columns and row counts."""
     fetches, runs, dictionary, type_tables = _inputs(spark, tables_dir)
-    settings = SyncSettings("*")
+    settings = SyncSettings("*", excluded_types=(), excluded_fields=())
     family = new_family(spark, "typed", type_tables, settings)
     apply_batch(family, fetches, runs.where(F.col("status") != "failed"), dictionary, type_tables, settings)
     rows = []

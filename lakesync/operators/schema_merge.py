@@ -3,8 +3,8 @@
 Each batch of issues is typed on its own, so a table and a new batch can disagree: a field
 only the batch has, a number typed ``bigint`` in one and ``double`` in the other, a field that
 is text in one batch and a number in the other. The merged schema keeps every field (the
-table's order first), widens numbers, turns other scalar conflicts into text, and refuses a
-conflict of shape (object against scalar, array against object). :func:`conform` then rebuilds
+table's order first), widens numbers and turns every other conflict into text, objects and
+arrays into their JSON text, as typing both batches together would. :func:`conform` then rebuilds
 a column, at any depth, into the merged type so the two sides can be unioned by name.
 """
 
@@ -14,17 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.functions.timestamps import UTC_TEXT_FORMAT, instant_to_utc_ntz
+from lakesync.functions.timestamps import instant_to_utc_ntz, utc_text
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _NUMERIC = _INTEGRAL + (T.FloatType, T.DoubleType, T.DecimalType)
 
 
-class SchemaConflict(ValueError):
-    """Two batches disagree on the shape of a field."""
-
-
-def merge_types(old: T.DataType, new: T.DataType, path: str = "") -> T.DataType:
+def merge_types(old: T.DataType, new: T.DataType) -> T.DataType:
     if old == new:
         return old
     if isinstance(old, T.NullType):
@@ -32,12 +28,9 @@ def merge_types(old: T.DataType, new: T.DataType, path: str = "") -> T.DataType:
     if isinstance(new, T.NullType):
         return old
     if isinstance(old, T.StructType) and isinstance(new, T.StructType):
-        return merge_structs(old, new, path)
+        return merge_structs(old, new)
     if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
-        return T.ArrayType(merge_types(old.elementType, new.elementType, path + "[]"), True)
-    shaped = (T.StructType, T.ArrayType, T.MapType)
-    if isinstance(old, shaped) or isinstance(new, shaped):
-        raise SchemaConflict(f"field {path or '<root>'}: {old.simpleString()} vs {new.simpleString()}")
+        return T.ArrayType(merge_types(old.elementType, new.elementType), True)
     if isinstance(old, _INTEGRAL) and isinstance(new, _INTEGRAL):
         return T.LongType()
     if isinstance(old, _NUMERIC) and isinstance(new, _NUMERIC):
@@ -45,13 +38,13 @@ def merge_types(old: T.DataType, new: T.DataType, path: str = "") -> T.DataType:
     return T.StringType()
 
 
-def merge_structs(old: T.StructType, new: T.StructType, path: str = "") -> T.StructType:
+def merge_structs(old: T.StructType, new: T.StructType) -> T.StructType:
     """Fields of ``old`` in order (merged), then the fields only ``new`` has. Names match exactly."""
     new_by_name = {f.name: f for f in new.fields}
     fields = []
     for f in old.fields:
         g = new_by_name.get(f.name)
-        dtype = merge_types(f.dataType, g.dataType, f"{path}.{f.name}") if g else f.dataType
+        dtype = merge_types(f.dataType, g.dataType) if g else f.dataType
         fields.append(T.StructField(f.name, dtype, True))
     old_names = {f.name for f in old.fields}
     fields.extend(T.StructField(g.name, g.dataType, True) for g in new.fields if g.name not in old_names)
@@ -77,9 +70,9 @@ def conform(col: Column, src: T.DataType, dst: T.DataType) -> Column:
         return F.to_json(col)
     if isinstance(dst, T.StringType) and isinstance(src, T.TimestampType):
         # Back to the text the records carried: UTC, six fractional digits, any session zone.
-        return F.date_format(instant_to_utc_ntz(col), UTC_TEXT_FORMAT)
+        return utc_text(instant_to_utc_ntz(col))
     if isinstance(dst, T.StringType) and isinstance(src, T.TimestampNTZType):
-        return F.date_format(col, UTC_TEXT_FORMAT)
+        return utc_text(col)
     return col.cast(dst)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakesync.session import shared_dir
 
 
-def resolve_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_roots(edges: DataFrame) -> DataFrame:
     """``issue_key, root_key, depth`` from ``issue_key, parent_key`` (one row per key).
 
     The root is the first key on the chain with no parent, or a parent key without a row of its
@@ -41,9 +41,7 @@ def resolve_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         (~has_parent).alias("done"),
     ).checkpoint()
     pending = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         ahead = state.select(
             F.col("issue_key").alias("a_key"),
             F.col("anc").alias("a_anc"),

@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from lakesync.functions import json_walk
 from lakesync.functions.timestamps import NOUMEA_OFFSET, epoch_micros
-from lakesync.operators.lookup import MAX_SMALL_ROWS, small_side
+from lakesync.operators.lookup import small_side
 from lakesync.operators.schema_merge import conform_frame, merge_structs
 from lakesync.session import fresh_dir
 from lakesync.sinks import tables
@@ -144,22 +144,18 @@ def route(win: DataFrame, type_tables: DataFrame, excluded_types: tuple[str, ...
 
 
 def field_mapping(dictionary: DataFrame) -> dict[str, str]:
-    """The field dictionary as a Python dict, for the record walker (size-checked)."""
-    rows = dictionary.select("field_id", "column_name").limit(MAX_SMALL_ROWS + 1).collect()
-    if len(rows) > MAX_SMALL_ROWS:
-        raise ValueError("field dictionary too large")
-    return {r["field_id"]: r["column_name"] for r in rows}
+    """The field dictionary (one row per field the tracker defines) for the record walker."""
+    return {r["field_id"]: r["column_name"] for r in dictionary.select("field_id", "column_name").collect()}
 
 
 def clean_records(routed: DataFrame, mapping: dict[str, str], settings: SyncSettings) -> DataFrame:
     """``table_name, record``: JSON text of each routed winner, with lineage members added."""
     to_json = json_walk.issue_record_udf(mapping, list(settings.excluded_fields), settings.offset)
     lineage = F.to_json(F.struct(*LINEAGE))
-    return (
-        routed.where(F.col("table_name").isNotNull())
-        .select("table_name", to_json(F.col("body"), lineage).alias("record"))
-        .where(F.col("record").isNotNull())
-    )
+    records = routed.where(F.col("table_name").isNotNull()).select(KEY, "table_name", to_json(F.col("body"), lineage).alias("record"))
+    # Its key leaves every table, so an issue that yields no record must stop the batch.
+    missing = F.raise_error(F.concat(F.lit("no record for issue "), F.col(KEY))).cast("string")
+    return records.select("table_name", F.when(F.col("record").isNull(), missing).otherwise(F.col("record")).alias("record"))
 
 
 @dataclass
@@ -195,12 +191,16 @@ def apply_batch(
     index = None if full else family.rows()
     if index is not None:
         current = index.groupBy(KEY).agg(F.max(run_position()).alias("cur"))
-        win = win.join(current, KEY, "left").where(F.col("cur").isNull() | (run_position() > F.col("cur"))).drop("cur")
+        win = win.join(current, KEY, "left").withColumn("newer", F.col("cur").isNull() | (run_position() > F.col("cur")))
+        win = win.withColumn("body", F.when(F.col("newer"), F.col("body")))
+    else:
+        win = win.withColumn("newer", F.lit(True))
     # Land the batch's winners once (a written table cuts the lineage): their keys are deleted
     # everywhere, their clean records inserted by type. Key reads skip the body column.
     keys_dir = fresh_dir(spark, "sync-keys")
-    win.select(KEY, "table_name", *LINEAGE, "updated_utc", "body").write.parquet(keys_dir)
-    landed = spark.read.parquet(keys_dir)
+    win.select(KEY, "table_name", *LINEAGE, "updated_utc", "body", "newer").write.parquet(keys_dir)
+    fetched = spark.read.parquet(keys_dir)
+    landed = fetched.where("newer").drop("newer")
     keys = landed.drop("body")
     records_dir = fresh_dir(spark, "sync-records")
     clean_records(landed, field_mapping(dictionary), settings).write.partitionBy("table_name").text(records_dir)
@@ -244,7 +244,8 @@ def apply_batch(
         raise tables.WriteNotVerified(f"{family.namespace}: batch folder holds other rows than sent")
     for t in touched:
         n, cols = stats.get(t, (0, []))
-        columns = cols or [c for c in (KEY, "id", *LINEAGE) if c in schema.fieldNames()]
+        earlier = previous[t].columns if t in previous else []  # a column stays when its last value goes
+        columns = [c for c in schema.fieldNames() if c in cols or c in earlier] or [c for c in (KEY, "id", *LINEAGE) if c in schema.fieldNames()]
         select = ", ".join(tables.quote(c) for c in columns)
         where = f"WHERE table_name = '{t}'" if parts else "WHERE false"
         source = f"parquet.`{batch_dir}`" if parts else "(SELECT * FROM VALUES (1) AS x(table_name)) AS empty"
@@ -263,7 +264,8 @@ def apply_batch(
     if index is not None:
         new_index = index.join(keys.select(KEY), KEY, "left_anti").unionByName(new_index)
     tables.publish(new_index, family.ident(KEY_INDEX_TABLE), fresh_dir(spark, "sync-index"))
-    cursor_df = _next_cursor(family, keys)
+    # From all rows of the batch: after a crash before this line, none of them is newer any more.
+    cursor_df = _next_cursor(family, fetched)
     tables.publish(cursor_df, family.ident(CURSOR_TABLE), fresh_dir(spark, "sync-cursor"))
     return BatchResult(touched, sent, keys.count(), changes)
 

@@ -112,11 +112,27 @@ def _align(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+
+
+def _fits(new: T.DataType, held: T.DataType) -> bool:
+    """Whether every value of type ``new`` is kept exactly in a column of type ``held``."""
+    a, b = new.simpleString(), held.simpleString()
+    if a == b or a == "void" or (a, b) in (("float", "double"), ("int", "double"), ("date", "timestamp_ntz")):
+        return True
+    if a in _NUMBERS and b in _NUMBERS:
+        return _NUMBERS.index(a) <= _NUMBERS.index(b)
+    if isinstance(new, T.DecimalType) and isinstance(held, T.DecimalType):
+        return new.scale <= held.scale and new.precision - new.scale <= held.precision - held.scale
+    return isinstance(held, T.StringType) and isinstance(new, (T.IntegralType, T.BooleanType, T.StringType, T.DecimalType))
+
+
 def append_evolve(df: DataFrame, ident: str) -> WriteResult:
     """Append by column name to a native table, first adding the columns the table lacks.
 
     New top-level columns are added with ``ALTER TABLE ... ADD COLUMNS`` (nullable, so earlier
-    rows read them as null); columns the batch lacks are appended as nulls. Nothing is matched
+    rows read them as null); columns the batch lacks are appended as nulls. An append whose values
+    would change in the table's types is refused. Nothing is matched
     by position.
     """
     spark = df.sparkSession
@@ -125,7 +141,10 @@ def append_evolve(df: DataFrame, ident: str) -> WriteResult:
     before = table_version(spark, ident)
     rows_before = spark.table(ident).count()
     current = spark.table(ident).schema
-    known = {f.name.lower() for f in current.fields}
+    known = {f.name.lower(): f for f in current.fields}
+    lossy = [f.name for f in df.schema.fields if f.name.lower() in known and not _fits(f.dataType, known[f.name.lower()].dataType)]
+    if lossy:
+        raise TypeError(f"{ident}: the table's types would change values of {', '.join(lossy)}")
     new = [f for f in df.schema.fields if f.name.lower() not in known]
     if new:
         cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in new)
@@ -149,11 +168,14 @@ def publish(df: DataFrame, ident: str, staging_dir: str) -> WriteResult:
     """
     spark = df.sparkSession
     before = table_version(spark, ident)
-    df.write.mode("errorifexists").parquet(staging_dir)
+    observed, obs = _observed(df)
+    observed.write.mode("errorifexists").parquet(staging_dir)
     staged = spark.read.parquet(staging_dir)
     if [f.name for f in staged.schema.fields] != [f.name for f in df.schema.fields]:
         raise WriteNotVerified(f"{ident}: staged columns differ from the data sent")
     rows = staged.count()
+    if rows != _row_count(obs):
+        raise WriteNotVerified(f"{ident}: {_row_count(obs)} rows were sent, {rows} are staged")
     spark.sql(f"CREATE OR REPLACE VIEW {ident} AS SELECT * FROM parquet.`{staging_dir}`")
     after = _stamp(spark, ident, view=True)
     return WriteResult(ident, "overwrite", rows, before, after, rows_checked=True)

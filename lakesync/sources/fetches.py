@@ -22,6 +22,8 @@ REASON_NOT_JSON = "not_json"
 REASON_NO_KEY = "no_key"
 REASON_NO_TYPE = "no_type"
 
+END_MARK = "~end~"
+
 # Declared envelope of one landed issue: the members the sync relies on.
 ENVELOPE_SCHEMA = (
     "struct<key:string,id:string,"
@@ -59,8 +61,12 @@ def parse_bodies(fetches: DataFrame, body_col: str = "body") -> DataFrame:
     fetches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parse is produced by a one-element generator: filters on the parsed value cannot be
     # pushed below it, so Catalyst never copies the (costly) parse into a pushed-down filter.
-    v = F.explode(F.array(F.try_parse_json(F.col(body_col))))
-    parsed = fetches.select("*", v.alias("v"))
+    # The parser stops after the first value, so the body is read as the first element of an array
+    # whose end must follow it: text after the object makes the row unusable.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit(f',"{END_MARK}"]')))
+    whole = fetches.select("*", F.explode(F.array(wrapped)).alias("_whole"))
+    ends = F.try_variant_get("_whole", "$[1]", "string") == END_MARK
+    parsed = whole.withColumn("v", F.when(ends, variant_at(F.col("_whole"), "$[0]"))).drop("_whole")
     key = text_at(F.col("v"), "$.key")
     return (
         parsed.withColumn("is_object", F.coalesce(is_object_at(F.col("v")), F.lit(False)))

@@ -6,8 +6,8 @@ concurrently (the partition count caps the concurrency). Each row is one issue o
 :func:`lakesync.sources.fetches.parse_bodies` and the landing checks.
 
 The transport is injected through options. ``transport=files`` reads exported pages,
-``<path>/page-<start>.json``, each a search response ``{"startAt": n, "issues": [...]}``; a page
-that is missing reads as empty, which ends the search. Pages are requested in steps of the
+``<path>/page-<start>.json``, each a search response ``{"startAt": n, "issues": [...]}``. A page
+that is missing or empty before ``total`` is reached fails the read, so no issue is lost. Pages are requested in steps of the
 page size the responses actually carry, so a server that caps pages does not make issues
 disappear.
 
@@ -66,8 +66,6 @@ class IssuePagesReader(DataSourceReader):
 
     def _page(self, start: int):
         name = os.path.join(self.path, f"page-{start}.json")
-        if not os.path.exists(name):
-            return []
         with open(name, encoding="utf-8") as fh:
             return json.load(fh).get("issues", [])
 
@@ -76,7 +74,7 @@ class IssuePagesReader(DataSourceReader):
         while start < partition.last:
             issues = self._page(start)
             if not issues:
-                break
+                raise ValueError(f"page {start} has no issues, but the search reports {self.total}")
             for issue in issues:
                 key = issue.get("key") if isinstance(issue, dict) else None
                 yield (start, key if isinstance(key, str) else None, json.dumps(issue, ensure_ascii=False))

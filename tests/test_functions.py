@@ -178,3 +178,16 @@ def test_shared_dir_comes_from_the_session(spark):
     root = shared_dir(spark)
     assert root and fresh_dir(spark, "x").startswith(root + "/x-")
     assert fresh_dir(spark, "x") != fresh_dir(spark, "x")
+
+
+def test_timestamp_text_edge_cases(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # 02:30 on 9 March 2025 does not exist there
+    try:
+        texts = ["2025-03-09T13:30:00.0+1100", "2025-03-09T13:30:00.0+1100\n", "2025-03-09T13:30:00.0+1175"]
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        assert [r[0] for r in df.select(to_utc_text(F.col("t"))).collect()] == ["2025-03-09 02:30:00.000000", *texts[1:]]
+        parsed = parse_offset_timestamp(F.col("t"))
+        assert [r[0] for r in df.select(cursor_text(parsed, "Z")).collect()] == ["2025/03/09 02:30", None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.operators.naming import field_dictionary, issue_type_tables
-from lakesync.operators.schema_merge import SchemaConflict, conform_frame, merge_structs
+from lakesync.operators.schema_merge import conform_frame, merge_structs
 from lakesync.plans.issue_sync import IssueFamily, SyncSettings, apply_batch
 from lakesync.sinks import tables
 from lakesync.session import fresh_dir
@@ -108,7 +108,6 @@ def test_full_then_incremental(spark, landing):
         "P-7": ("Bug", utc(2024, 1, 10, 11, 3), 2),
     }
     bug = spark.table(family.ident("Bug"))
-    assert "Niveau_customfield_1" not in bug.columns or True
     levels = {r["jira"]: r["Niveau"] for r in bug.select("jira", "Niveau").collect()}
     assert levels["P-7"]["value"] == "new" and levels["P-1"] is None
     assert "Priorite" not in bug.columns and "priority" not in bug.columns
@@ -143,7 +142,7 @@ def test_one_batch_equals_run_by_run(spark, landing):
     assert len(keys) == len(set(keys))
 
 
-def test_schema_merge_widens_and_refuses_shape_conflicts(spark):
+def test_schema_merge_widens_types_and_writes_shape_conflicts_as_text(spark):
     old = T.StructType([T.StructField("a", T.LongType()), T.StructField("s", T.StructType([T.StructField("x", T.LongType())]))])
     new = T.StructType(
         [T.StructField("a", T.DoubleType()), T.StructField("s", T.StructType([T.StructField("y", T.StringType())])),
@@ -153,7 +152,58 @@ def test_schema_merge_widens_and_refuses_shape_conflicts(spark):
     assert merged.simpleString() == "struct<a:double,s:struct<x:bigint,y:string>,b:string>"
     df = spark.createDataFrame([(1, (2,))], old)
     assert conform_frame(df, merged).collect()[0].asDict(recursive=True) == {"a": 1.0, "s": {"x": 2, "y": None}, "b": None}
-    with pytest.raises(SchemaConflict):
-        merge_structs(old, T.StructType([T.StructField("s", T.StringType())]))
+    shapes = merge_structs(old, T.StructType([T.StructField("s", T.StringType())]))
+    assert conform_frame(df, shapes).collect()[0]["s"] == '{"x":2}'
     text = merge_structs(T.StructType([T.StructField("a", T.LongType())]), T.StructType([T.StructField("a", T.StringType())]))
     assert text["a"].dataType == T.StringType()
+
+
+def _step(spark, run, key, extra=None, tail=""):
+    """One fetch of one run, an hour after the run before it."""
+    at = dt.datetime(2024, 2, 1, run)
+    body = _body(key, "Bug", f"2024-02-01 {run:02d}:00:00", extra) + tail
+    fetches = spark.createDataFrame([(run * 10, run, 0, at, key, body)], "fetch_id bigint, run_id bigint, page_start int, fetched_at timestamp_ntz, issue_key string, body string")
+    return fetches, spark.createDataFrame([(run, "P", at, "succeeded")], "run_id bigint, project_key string, started_at timestamp_ntz, status string")
+
+
+def test_text_after_the_issue_makes_a_fetch_unusable_but_loses_no_issue(spark, landing):
+    _, _, dictionary, types = landing
+    settings = SyncSettings("P")
+    family = _family(spark, types, settings)
+    for step in (_step(spark, 1, "P-1"), _step(spark, 2, "P-1", tail=" trailing")):
+        apply_batch(family, *step, dictionary, types, settings)
+    assert [(r["jira"], r["_run_id"]) for r in spark.table(family.ident("Bug")).collect()] == [("P-1", 1)]
+
+
+def test_a_column_stays_when_its_last_value_goes(spark, landing):
+    _, _, dictionary, types = landing
+    settings = SyncSettings("P")
+    family = _family(spark, types, settings)
+    for step in (_step(spark, 1, "P-1", {"customfield_1": "high"}), _step(spark, 2, "P-1")):
+        apply_batch(family, *step, dictionary, types, settings)
+    assert [r["Niveau"] for r in spark.table(family.ident("Bug")).collect()] == [None]
+
+
+def test_the_cursor_moves_when_a_crashed_batch_is_replayed(spark, landing, monkeypatch):
+    from lakesync.plans import issue_sync
+
+    _, _, dictionary, types = landing
+    settings = SyncSettings("P")
+    family = _family(spark, types, settings)
+    apply_batch(family, *_step(spark, 1, "P-1"), dictionary, types, settings)
+    with monkeypatch.context() as crash:
+        crash.setattr(issue_sync, "_next_cursor", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            apply_batch(family, *_step(spark, 2, "P-1"), dictionary, types, settings)
+    assert family.cursor().collect()[0]["run_id"] == 1
+    apply_batch(family, *_step(spark, 2, "P-1"), dictionary, types, settings)
+    assert family.cursor().collect()[0]["run_id"] == 2
+
+
+def test_a_text_field_can_turn_into_an_object(spark, landing):
+    _, _, dictionary, types = landing
+    settings = SyncSettings("P")
+    family = _family(spark, types, settings)
+    for step in (_step(spark, 1, "P-1", {"customfield_1": "high"}), _step(spark, 2, "P-2", {"customfield_1": {"value": "low"}})):
+        apply_batch(family, *step, dictionary, types, settings)
+    assert {r["jira"]: r["Niveau"] for r in spark.table(family.ident("Bug")).collect()} == {"P-1": "high", "P-2": '{"value":"low"}'}

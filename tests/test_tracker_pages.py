@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakesync.session import fresh_dir
@@ -34,3 +35,6 @@ def test_pages_are_read_in_parallel_ranges(spark):
     assert sorted(r["key"] for r in rows) == sorted(i["key"] for i in issues)
     assert {r["page_start"] for r in rows} == {0, 5, 10, 15, 20}
     assert df.where(F.col("issue_key").isNull()).count() == 0
+    os.rename(os.path.join(folder, "page-10.json"), os.path.join(folder, "page-x.json"))
+    with pytest.raises(Exception, match="page-10.json"):
+        df.collect()
