@@ -12,6 +12,7 @@ from lakesync.llm.line_templates import drop_recurring_lines
 from lakesync.llm.near_duplicates import near_duplicate_classes
 from lakesync.llm.personal_data import personal_data_report
 from lakesync.llm.piece_encoding import encode_documents, model_path
+from lakesync.llm.repeated_passages import remove_repeated_passages
 from lakesync.llm.toxicity import score_severity, train_severity
 from lakesync.llm.url_rules import judge_urls
 from lakesync.session import read_table
@@ -32,6 +33,11 @@ def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> D
     return drop_recurring_lines(docs, dropped="n_dropped")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier documents."""
+    return remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the copy that stays and the number of copies."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))
