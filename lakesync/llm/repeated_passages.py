@@ -44,6 +44,10 @@ def _words8(raw: np.ndarray) -> np.ndarray:
     return np.ndarray((len(raw),), "<u8", padded.data, strides=(1,))
 
 
+def _lead_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(mix(first) + second)
+
+
 def _chosen(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every string start the position of its chosen suffix; for every position its lead's hash."""
     n = len(raw)
@@ -52,7 +56,7 @@ def _chosen(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         part = raw[start : start + CHUNK + MATCH - 1]
         eight = _words8(part)
         count = len(part) - LEAD + 1
-        lead = mix(mix(eight[:count]) + eight[8 : 8 + count])
+        lead = _lead_hash(eight[:count], eight[8 : 8 + count])
         low = (lead & ~PLACE) | np.arange(count, dtype=np.uint64)
         width = 1
         while width < WINDOW:
@@ -173,17 +177,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         lead = _words8(group.raw)[group.suffix[first]].byteswap()
         order = np.lexsort((group.digest[first], lead))
         first, to = first[order], np.searchsorted(splitters, lead[order], "right")
-        out = {"bucket": [], "part": [], "digest": [], "lead": [], "owner": [], "count": [], "text": []}
+        out = {"bucket": [], "part": [], "digest": [], "offset": [], "owner": [], "count": [], "text": []}
         for bucket in np.unique(to):
             mine = first[to == bucket]
             ends = group.start[mine] + group.count[mine] + MATCH - 1
-            values = (int(bucket), key[0].as_py(), _pack(group.digest[mine]), _pack(group.lead[mine]), _pack(group.owner[mine]), _pack(group.count[mine].astype(np.uint8)))
+            values = (int(bucket), key[0].as_py(), _pack(group.digest[mine]), _pack((group.suffix - group.start)[mine].astype(np.uint8)), _pack(group.owner[mine]), _pack(group.count[mine].astype(np.uint8)))
             for name, value in zip(out, (*values, b"".join(group.raw[a:b].tobytes() for a, b in zip(group.start[mine], ends, strict=True))), strict=True):
                 out[name].append(value)
-        return pa.table(out, schema=pa.schema([("bucket", pa.int32()), ("part", pa.int32()), *((n, pa.binary()) for n in ("digest", "lead", "owner", "count", "text"))]))
+        return pa.table(out, schema=pa.schema([("bucket", pa.int32()), ("part", pa.int32()), *((n, pa.binary()) for n in ("digest", "offset", "owner", "count", "text"))]))
 
     def compare(table):
-        digest, lead, owner, count = (_unpack(table, n, k) for n, k in (("digest", np.uint64), ("lead", np.uint64), ("owner", np.int64), ("count", np.uint8)))
+        digest, offset, owner, count = (_unpack(table, n, k) for n, k in (("digest", np.uint64), ("offset", np.uint8), ("owner", np.int64), ("count", np.uint8)))
         sizes = count.astype(np.int64) + MATCH - 1
         begin = np.cumsum(sizes) - sizes
         _, one, number = np.unique(digest, return_index=True, return_inverse=True)
@@ -192,10 +196,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         every = (np.uint64(1) << count.astype(np.uint64)) - np.uint64(1)
         gone = np.where(low[number] < owner, every, np.uint64(0))
         # Different strings around equal leading bytes can still share some of their parts.
-        leads_of, back, times = np.unique(lead[one], return_inverse=True, return_counts=True)
+        text = _unpack(table, "text", np.uint8)
+        eight, suffix = _words8(text), begin[one] + offset[one]
+        _, back, times = np.unique(_lead_hash(eight[suffix], eight[suffix + 8]), return_inverse=True, return_counts=True)
         mixed = np.flatnonzero(times[back] > 1)
         if len(mixed):
-            text = _unpack(table, "text", np.uint8)
             some = one[mixed]
             firsts = _first_documents(text, begin[some], count[some].astype(np.int64), low[mixed])
             place = np.full(len(one), -1)
@@ -234,7 +239,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     by_part = grouped.groupBy("part")
     candidates = by_part.applyInArrow(leads, "bucket int, part int, leads binary").groupBy("bucket").applyInArrow(shared_leads, "part int, leads binary")
-    sent = by_part.cogroup(candidates.groupBy("part")).applyInArrow(strings, "bucket int, part int, digest binary, lead binary, owner binary, count binary, text binary")
+    sent = by_part.cogroup(candidates.groupBy("part")).applyInArrow(strings, "bucket int, part int, digest binary, offset binary, owner binary, count binary, text binary")
     answers = sent.groupBy("bucket").applyInArrow(compare, "part int, digest binary, gone binary")
     result = by_part.cogroup(answers.groupBy("part")).applyInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     return result.select(F.when(F.col("id") != LAST, F.col("id")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
