@@ -60,9 +60,10 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     recurring = placed.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last").drop("last")
     gone = placed.join(recurring, "template").where("doc != first").groupBy("doc").agg(F.collect_set("line").alias("_gone_lines"))
     joined = docs.join(gone.withColumnRenamed("doc", "_gone_doc"), docs[id_col] == F.col("_gone_doc"), "left")
-    all_lines = F.split(docs[text_col], "\n")
-    kept = F.filter(all_lines, lambda line: ~F.array_contains("_gone_lines", F.xxhash64(_masked(line))))
-    text = F.when(F.col("_gone_doc").isNull(), docs[text_col]).otherwise(F.array_join(kept, "\n"))
-    count = F.when(F.col("_gone_doc").isNull(), 0).otherwise(F.size(all_lines) - F.size(kept))
+    kept = F.filter(F.split(docs[text_col], "\n"), lambda line: ~F.array_contains("_gone_lines", F.xxhash64(_masked(line))))
+    touched = F.col("_gone_doc").isNotNull()
+    joined = joined.withColumn("_kept_lines", F.when(touched, kept))
+    text = F.when(touched, F.array_join("_kept_lines", "\n")).otherwise(docs[text_col])
+    count = F.when(touched, F.size(F.split(docs[text_col], "\n")) - F.size("_kept_lines")).otherwise(0)
     columns = [text.alias(c) if c == text_col else docs[c] for c in docs.columns]
     return joined.select(*columns, *([count.cast("long").alias(dropped)] if dropped else []))

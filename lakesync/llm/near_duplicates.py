@@ -31,7 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5  # a pair of similarity 0.8 shares no band once in 20,000 times
 COORDINATES = BANDS * BAND_ROWS
-DOUBT = 0.15  # over four standard errors of the signatures' estimate
+ORDERS = 5
+DOUBT = 0.11  # three standard errors of the signatures' estimate
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -131,7 +132,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     equal = sketches.where("id IS NOT NULL").groupBy("sum1", "sum2").agg(F.min("id").alias("first_id"))
     single = sketches.join(equal.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]).select("id", "bands", "signature")
     members = single.select("id", F.posexplode("bands").alias("band", "key"))
-    draws = [F.struct(F.xxhash64("id", "band", F.lit(i)).alias("turn"), "id") for i in range(2)]
+    # Few orders for all bands: a member of a large group meets 20 others at most, in several bands.
+    draws = [F.struct(F.xxhash64("id", F.col("band") % ORDERS, F.lit(i)).alias("turn"), "id") for i in range(2)]
     leaders = members.groupBy("key").agg(*[f(draw).id.alias(f"{f.__name__}{i}") for i, draw in enumerate(draws) for f in (F.min, F.max)]).where("min0 != max0")
     met = members.join(leaders, "key").select("id", F.explode(F.array_distinct(F.array(*leaders.columns[1:]))).alias("other")).where("id != other")
     pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
