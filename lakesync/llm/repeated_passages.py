@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -86,12 +87,16 @@ class Group:
         self.suffix, self.doc = run[self.start], doc[self.start]
         self.owner = self.ids[self.doc]
         self.lead = leads[self.suffix]
+
+    @cached_property
+    def digest(self) -> np.ndarray:
+        """A hash of each joined string, of where its suffix starts and of how many strings it joins."""
         up, down = _powers(len(self.raw))
         total = np.zeros(len(self.raw) + 1, np.uint64)
         np.cumsum((self.raw + np.uint64(1)) * up, out=total[1:])
         end = self.start + self.count + MATCH - 1
         body = mix((total[end] - total[self.start]) * down[self.start])
-        self.digest = mix(body + (self.suffix - self.start).astype(np.uint64) * np.uint64(256) + self.count.astype(np.uint64))
+        return mix(body + (self.suffix - self.start).astype(np.uint64) * np.uint64(256) + self.count.astype(np.uint64))
 
     def first_owner(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each different string first stands in the smallest document, and each string's number there."""
@@ -226,8 +231,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         change = np.zeros(len(group.raw) + 1, np.int32)
         for bit in range(WINDOW):
             start = group.start[(group.count > bit) & ((bits >> np.uint64(bit)) & np.uint64(1) > 0)] + bit
-            np.add.at(change, start, 1)
-            np.add.at(change, start + MATCH, -1)
+            change[start] += 1  # no start occurs twice
+            change[start + MATCH] -= 1
         removed = np.cumsum(change[:-1]) > 0
         out = []
         for a, b in zip(group.offsets[:-1], group.offsets[1:], strict=True):
