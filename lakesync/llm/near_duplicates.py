@@ -136,13 +136,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     draws = [F.struct(F.xxhash64("id", F.col("band") % ORDERS, F.lit(i)).alias("turn"), "id") for i in range(2)]
     leaders = members.groupBy("key").agg(*[f(draw).id.alias(f"{f.__name__}{i}") for i, draw in enumerate(draws) for f in (F.min, F.max)]).where("min0 != max0")
     met = members.join(leaders, "key").select("id", F.explode(F.array_distinct(F.array(*leaders.columns[1:]))).alias("other")).where("id != other")
-    pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    # Met documents are gathered per member, four a band at most, never per leader.
+    meets = single.join(met.groupBy("id").agg(F.collect_set("other").alias("others")), "id").select("id", "signature", F.explode("others").alias("other"))
 
     def side(name: str, values: DataFrame, column: str) -> DataFrame:
         return values.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{name}"))
 
-    agree = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) / COORDINATES
-    guessed = pairs.join(side("a", single, "signature"), "a").join(side("b", single, "signature"), "b").select("a", "b", agree.alias("guess")).where(F.col("guess") >= similarity - DOUBT).checkpoint()
+    agree = F.aggregate(F.zip_with("signature", "signature_other", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) / COORDINATES
+    close = meets.join(side("other", single, "signature"), "other").withColumn("guess", agree).where(F.col("guess") >= similarity - DOUBT)
+    guessed = close.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "guess").distinct().checkpoint()
     unsure = guessed.where(F.col("guess") < similarity + DOUBT)
     asked = unsure.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     units = texts.join(asked, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_unit_lists, f"id {id_type}, units array<long>")
