@@ -38,7 +38,10 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _varied_lines(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(line, leaf) of the lines that agree with the template of a leaf that holds several lines."""
     several = lines.groupBy("leaf").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.min("doc").alias("first"), F.max("doc").alias("last"))
-    leaves = several.where("low != high AND first != last").select("leaf")
+    # Few leaves hold several lines. Written first, their size is known when Spark picks the join for the texts.
+    path = fresh_dir(docs.sparkSession, "leaves")
+    several.where("low != high AND first != last").select("leaf").write.parquet(path)
+    leaves = docs.sparkSession.read.parquet(path)
     texts = _lines(docs, id_col, text_col).join(leaves, "leaf").groupBy("leaf", "line").agg(F.min("masked").alias("masked"), F.count(F.lit(1)).alias("n")).checkpoint()
     tokens = texts.select("leaf", "n", F.posexplode(F.split("masked", " ")).alias("place", "token"))
     counted = tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("n"))
