@@ -38,16 +38,16 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _varied_lines(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(line, leaf) of the lines that agree with the template of a leaf that holds several lines."""
     several = lines.groupBy("leaf").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.min("doc").alias("first"), F.max("doc").alias("last"))
-    # Few leaves hold several lines. Written first, their size is known when Spark picks the join for the texts.
-    path = fresh_dir(docs.sparkSession, "leaves")
-    several.where("low != high AND first != last").select("leaf").write.parquet(path)
-    leaves = docs.sparkSession.read.parquet(path)
-    texts = _lines(docs, id_col, text_col).join(leaves, "leaf").groupBy("leaf", "line").agg(F.min("masked").alias("masked"), F.count(F.lit(1)).alias("n")).checkpoint()
-    tokens = texts.select("leaf", "n", F.posexplode(F.split("masked", " ")).alias("place", "token"))
+    leaves = several.where("low != high AND first != last").select("leaf")
+    # Two bytes a token are enough to compare lines place by place, and a fraction of the text to shuffle.
+    hashed = F.transform(F.split("masked", " "), lambda token: (F.hash(token) % 32768).cast("short"))
+    tokenised = _lines(docs, id_col, text_col).select("leaf", "line", hashed.alias("tokens"))
+    texts = tokenised.join(leaves, "leaf").groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("n")).checkpoint()
+    tokens = texts.select("leaf", "n", F.posexplode("tokens").alias("place", "token"))
     counted = tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("n"))
     usual = counted.groupBy("leaf", "place").agg(F.max(F.struct("n", "token")).token.alias("token"))
-    agreeing = texts.select("leaf", "line", F.posexplode(F.split("masked", " ")).alias("place", "token")).join(usual, ["leaf", "place", "token"], "left_semi")
-    sizes = texts.select("leaf", "line", F.size(F.split("masked", " ")).alias("size"))
+    agreeing = texts.select("leaf", "line", F.posexplode("tokens").alias("place", "token")).join(usual, ["leaf", "place", "token"], "left_semi")
+    sizes = texts.select("leaf", "line", F.size("tokens").alias("size"))
     matched = agreeing.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("same")).join(sizes, ["leaf", "line"])
     return matched.where(F.col("same") >= AGREEMENT * F.col("size")).select("line", "leaf")
 
@@ -59,7 +59,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     _lines(docs, id_col, text_col).drop("masked").write.parquet(path)
     lines = spark.read.parquet(path)
     varied = _varied_lines(docs, lines, id_col, text_col).withColumnRenamed("leaf", "template")
-    placed = lines.select("doc", "line").distinct().join(varied, "line", "left").select("doc", "line", F.coalesce("template", "line").alias("template"))
+    placed = lines.select("doc", "line").join(varied, "line", "left").select("doc", "line", F.coalesce("template", "line").alias("template"))
     recurring = placed.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last").drop("last")
     gone = placed.join(recurring, "template").where("doc != first").groupBy("doc").agg(F.collect_set("line").alias("_gone_lines"))
     joined = docs.join(gone.withColumnRenamed("doc", "_gone_doc"), docs[id_col] == F.col("_gone_doc"), "left")
