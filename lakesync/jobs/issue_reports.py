@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.functions import json_walk
@@ -164,35 +164,30 @@ def unmapped_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fields_ops.unmapped_fields(_fetches(spark, tables_dir), read_table(spark, tables_dir, "issue_fields"))
 
 
-def _distinct_objects(spark: SparkSession, tables_dir: str, need_key: bool) -> DataFrame:
+def _per_fetch(spark: SparkSession, tables_dir: str, need_key: bool, value: Column) -> DataFrame:
+    """``fetch_id`` and ``value`` of the body, once per fetch; only these small columns are shuffled."""
     rows = _fetches(spark, tables_dir).where("valid" if need_key else "is_object")
-    return rows.dropDuplicates(["fetch_id"])
+    return rows.select("fetch_id", value.alias("s")).dropDuplicates(["fetch_id"])
 
 
 def strip_accents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _distinct_objects(spark, tables_dir, need_key=True)
-    summary = text_at(F.col("v"), "$.fields.summary")
-    return rows.select("fetch_id", summary.alias("summary")).select(
-        "fetch_id", "summary", text_fns.strip_accents(F.col("summary")).alias("stripped")
-    )
+    rows = _per_fetch(spark, tables_dir, True, text_at(F.col("v"), "$.fields.summary"))
+    return rows.select("fetch_id", F.col("s").alias("summary"), text_fns.strip_accents(F.col("s")).alias("stripped"))
 
 
 def normalize_nested_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _distinct_objects(spark, tables_dir, need_key=False)
-    stats = json_walk.timestamp_stats_udf()(F.col("body"))
-    return rows.select("fetch_id", stats.alias("s")).select("fetch_id", "s.n_converted", "s.n_unchanged", "s.updated_out")
+    rows = _per_fetch(spark, tables_dir, False, json_walk.timestamp_stats_udf()(F.col("body")))
+    return rows.select("fetch_id", "s.n_converted", "s.n_unchanged", "s.updated_out")
 
 
 def null_empty_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _distinct_objects(spark, tables_dir, need_key=False)
-    stats = json_walk.empty_object_stats(F.col("body"))
-    return rows.select("fetch_id", stats.alias("s")).select("fetch_id", "s.n_nulled", "s.n_kept_empty")
+    rows = _per_fetch(spark, tables_dir, False, json_walk.empty_object_stats(F.col("body")))
+    return rows.select("fetch_id", "s.n_nulled", "s.n_kept_empty")
 
 
 def stringify_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _distinct_objects(spark, tables_dir, need_key=True)
     render = json_walk.stringify_fields_udf(["labels", "customfield_10102"])(F.col("body"))
-    return rows.select("fetch_id", render.alias("s")).select(
+    return _per_fetch(spark, tables_dir, True, render).select(
         "fetch_id", F.col("s.labels_text").alias("labels_text"), F.col("s.customfield_10102_text").alias("progress_text")
     )
 

@@ -3,7 +3,8 @@
 For each selected table (one Spark job per table; only table names and sizes reach the
 driver):
 
-1. read the whole table from the source (executors read; JDBC reads can be range-split);
+1. read the whole table from the source (executors read; a JDBC read is split into ranges of the
+   column that ``CopyOptions.partition_columns`` names for the table, null values included);
 2. optionally drop binary, array and map columns;
 3. cast every top-level decimal to a 32-bit float (the warehouse convention; ``double`` or no
    cast are options);
@@ -58,6 +59,8 @@ class CopyOptions:
     verify: bool = True
     fail_fast: bool = False
     parallel_tables: int = 4
+    partition_columns: dict[str, str] = field(default_factory=dict)  # table -> numeric column that splits its read
+    read_partitions: int = 8
     target_dataset: object = field(default=None)
 
     def dataset_for(self, schema: str) -> str:
@@ -79,7 +82,9 @@ def copy_table(source, target, schema: str, table: str, options: CopyOptions) ->
     row = {"table_schema": schema, "table_name": table, "status": "failed", "rows_written": None,
            "partitions": None, "error": None, "seconds": None, "kept_columns": None}
     try:
-        df = source.read_table(schema, table)
+        column = options.partition_columns.get(table)
+        split = {"partition_column": column, "num_partitions": options.read_partitions} if column else {}
+        df = source.read_table(schema, table, **split)
         if options.drop_unsupported:
             df = drop_unsupported(df)
         row["kept_columns"] = df.columns

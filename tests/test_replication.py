@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakesync.operators.catalog import partitions_for, schema_delta, select_tables
 from lakesync.operators.schema import decimals_to_float, drop_unsupported
-from lakesync.plans.replicate import CopyOptions, ReplicationFailed, column_drift, replicate_schema
+from lakesync.plans.replicate import CopyOptions, ReplicationFailed, column_drift, copy_table, replicate_schema
 from lakesync.session import fresh_dir
 from lakesync.sinks import tables
 from lakesync.sinks.targets import CatalogTarget, FolderTarget
@@ -168,6 +168,14 @@ def test_jdbc_source_on_embedded_derby(spark):
     split = source.read_table("APP", "LEDGER", partition_column="entry_id", num_partitions=4)
     assert split.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in split.collect()) == sorted(rows)
+    df.where("entry_id > 18").select(F.lit(None).cast("int").alias("entry_id"), "account_code", "amount").write.format("jdbc").option(
+        "url", jdbc_url(url)).option("driver", DERBY.driver).option("dbtable", "APP.LEDGER").mode("append").save()
+    target = FolderTarget(spark, fresh_dir(spark, "wh"))
+    options = CopyOptions(partition_columns={"LEDGER": "entry_id"}, read_partitions=4, size_repartition=False)
+    copied = copy_table(source, target, "APP", "LEDGER", options)
+    assert (copied["status"], copied["rows_written"]) == ("ok", 22)
+    result = target.read("ods_app", "LEDGER")
+    assert result.where("entry_id IS NULL").count() == 2 and len(result.inputFiles()) == 4
     queried = source.query('SELECT "entry_id", "account_code" FROM APP.LEDGER WHERE "entry_id" <= 2')
     assert sorted(tuple(r) for r in queried.collect()) == [(1, " code 1 "), (2, "")]
     names = {(r["TABLE_SCHEMA"], r["TABLE_NAME"]) for r in source.catalog().collect()}
