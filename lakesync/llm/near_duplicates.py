@@ -7,8 +7,10 @@ Jaccard similarity says. Few darts are needed: a threshold that falls with a doc
 lets through about as many for a long text as for a short one.
 
 Documents that agree in a whole band of coordinates meet; each is compared with up to four
-of them that hashes rank first or last, never with all others. Links of similarity 0.8 or more are
-kept, decided on the shingles themselves where the signatures leave doubt, and joined into classes.
+of them that hashes rank first or last. Links of similarity 0.8 or more are kept, decided on the
+shingles themselves where the signatures leave doubt, and joined into classes. Where documents that
+met are still in several classes, as when many share a template, those that share one of their
+rarest shingles are compared too: two sets can only be similar enough if they do.
 
 A text of fewer than five words is one shingle; texts without words, null ones included, are
 copies of each other. A row without an id is a class of its own. Ties break towards the
@@ -32,7 +34,7 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5  # a pair of similarity 0.8 shares no band once in 20,000 times
 COORDINATES = BANDS * BAND_ROWS
 ORDERS = 5
-DOUBT = 0.11  # three standard errors of the signatures' estimate
+DOUBT = 0.15  # four standard errors of the signatures' estimate
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -119,6 +121,31 @@ def connected(links: DataFrame) -> DataFrame:
             return state
 
 
+def _other(values: DataFrame, *columns: str) -> DataFrame:
+    """The same rows with ``columns`` renamed for the second document of a pair."""
+    return values.withColumnsRenamed({c: f"other_{c}" for c in columns})
+
+
+def pairs_sharing_rare_units(units: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """(id, other) of different classes that may reach ``similarity``; no such pair is left out.
+
+    Of its units, a set as similar as that to another can miss a share of ``1 - similarity`` in it. So
+    the two share one of that many and one more of their units, taken from the rarest on.
+    """
+    held = units.select("id", F.size("units").alias("size"), F.explode("units").alias("unit"))
+    shared = held.groupBy("unit").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    common = held.join(shared, "unit").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "unit"))).alias("common"))
+    # Units that no other document has are the rarest and use up their share of the places.
+    places = (F.size("common") - F.ceil(F.col("size") * similarity - 1e-9) + 1).cast("int")
+    rare = common.where(places > 0).select("id", "size", F.explode(F.slice("common", F.lit(1), places)).alias("found"))
+    rare = rare.select("id", "size", "found.unit").join(classes, "id").checkpoint()
+    sides = rare.select("unit", "class_id").distinct()
+    crossing = sides.join(_other(sides, "class_id"), "unit").where("class_id < other_class_id")
+    pairs = crossing.join(rare, ["unit", "class_id"]).join(_other(rare, "id", "size", "class_id"), ["unit", "other_class_id"])
+    near_size = F.least("size", "other_size") >= F.greatest("size", "other_size") * similarity - 1e-9
+    return pairs.where(near_size).select("id", F.col("other_id").alias("other")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """For each document its class (smallest id of the class) and whether it is the one to keep."""
     spark = docs.sparkSession
@@ -142,16 +169,31 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def side(name: str, values: DataFrame, column: str) -> DataFrame:
         return values.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{name}"))
 
-    agree = F.aggregate(F.zip_with("signature", "signature_other", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) / COORDINATES
-    close = meets.join(side("other", single, "signature"), "other").withColumn("guess", agree).where(F.col("guess") >= similarity - DOUBT)
-    guessed = close.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "guess").distinct().checkpoint()
-    unsure = guessed.where(F.col("guess") < similarity + DOUBT)
-    asked = unsure.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    units = texts.join(asked, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_unit_lists, f"id {id_type}, units array<long>")
-    shared = F.size(F.array_intersect("units_a", "units_b"))
-    exact = shared / (F.size("units_a") + F.size("units_b") - shared)
-    sure = unsure.join(side("a", units, "units"), "a").join(side("b", units, "units"), "b").where(exact >= similarity).select("a", "b")
-    classes = connected(guessed.where(F.col("guess") >= similarity + DOUBT).select("a", "b").union(sure))
+    def units_of(ids: DataFrame) -> DataFrame:
+        return texts.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_unit_lists, f"id {id_type}, units array<long>")
+
+    def links(meets: DataFrame) -> DataFrame:
+        agree = F.aggregate(F.zip_with("signature", "signature_other", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) / COORDINATES
+        close = meets.join(side("other", single, "signature"), "other").withColumn("guess", agree).where(F.col("guess") >= similarity - DOUBT)
+        guessed = close.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "guess").distinct().checkpoint()
+        unsure = guessed.where(F.col("guess") < similarity + DOUBT)
+        units = units_of(unsure.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        shared = F.size(F.array_intersect("units_a", "units_b"))
+        exact = shared / (F.size("units_a") + F.size("units_b") - shared)
+        sure = unsure.join(side("a", units, "units"), "a").join(side("b", units, "units"), "b").where(exact >= similarity).select("a", "b")
+        return guessed.where(F.col("guess") >= similarity + DOUBT).select("a", "b").union(sure).checkpoint()
+
+    linked = links(meets)
+    classes = connected(linked)
+    # Up to three members of a band have all been compared; so have, in effect, those of one class.
+    placed = single.join(classes, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"), F.explode("bands").alias("key"))
+    mixed = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("n > 3 AND low != high")
+    crowded = placed.join(mixed, "key", "left_semi").select("id", "class_id").distinct().checkpoint()
+    if not crowded.isEmpty():
+        pairs = pairs_sharing_rare_units(units_of(crowded), crowded, similarity)
+        further = links(pairs.join(single.select("id", "signature"), "id"))
+        if not further.isEmpty():
+            classes = connected(linked.union(further))
 
     named = sketches.select("id", "sum1", "sum2").join(equal, ["sum1", "sum2"], "left")
     found = named.join(classes.select(F.col("id").alias("first_id"), "class_id"), "first_id", "left")
