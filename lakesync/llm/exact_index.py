@@ -1,9 +1,11 @@
 """Exact duplicates through an extendible-hash index kept as files in the shared folder.
 
-Texts are hashed to 64 bits. A directory over the leading bits of the hash maps each key range to
-one bucket; a bucket with too many keys is split by one more bit, doubling the directory, until
-every bucket fits. One task owns each bucket, chains the texts whose keys collide and compares
-their bytes, so only identical texts share an index entry. Documents then look up their entry.
+Texts are hashed to 64 bits. One aggregation by hash and text finds the copies; it compares the texts
+whose hashes collide, so only identical texts share an index entry. Documents then look up their entry
+by hash and digest.
+
+A directory over the leading bits of the hash maps each key range to one bucket; a bucket with too many
+keys is split by one more bit until every bucket fits. Buckets only order the files of the index.
 
 Null texts count as empty. A row with a null id takes part like any other, but stays only where
 no row of the same text has an id. Repeated rows get one result row each.
