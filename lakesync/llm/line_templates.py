@@ -6,7 +6,9 @@ gives a template, so fields that vary do not part lines; a line that agrees with
 positions belongs to the template, any other line stands for itself. Of a template found in several
 documents only the lines in the document with the smallest id stay.
 
-Null texts stay null, and blank lines and lines of fewer than ``MIN_TOKENS`` tokens always stay.
+Lines of fewer than ``MIN_TOKENS`` tokens have too little text for a template, and so has a line in a
+script without blanks: they recur only as exact copies, numbers included. Null texts stay null, and
+blank lines always stay.
 Rows without an id keep their text. Repeated rows lose the same lines. A document can end up empty.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from lakesync.session import fresh_dir
 
 LEADING_TOKENS = 3
-MIN_TOKENS = 3
+MIN_TOKENS = 3  # of a line whose fields may vary
 AGREEMENT = 0.8  # share of positions in which a line must agree with its leaf's template
 
 
@@ -26,18 +28,28 @@ def _masked(line: Column) -> Column:
     return F.regexp_replace(F.trim(line), "[0-9]+", "#")
 
 
+def _tokens(masked: Column) -> Column:
+    return F.length(masked) - F.length(F.replace(masked, F.lit(" "))) + 1
+
+
+def _line_key(line: Column) -> Column:
+    """Equal for lines that are copies: numbers may differ, but not in short lines."""
+    masked = _masked(line)
+    return F.xxhash64(F.when(_tokens(masked) >= MIN_TOKENS, masked).otherwise(F.trim(line)))
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line that can be dropped: document, leaf of the tree, hash of the masked line, and the line."""
+    """Every line that can be dropped: document, leaf of the tree (null for short lines), key, and the masked line."""
     split = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.explode(F.split(text_col, "\n")).alias("line"))
-    masked = split.select("doc", _masked(F.col("line")).alias("masked"))
-    tokens = F.length("masked") - F.length(F.replace("masked", F.lit(" "))) + 1
-    leaf = F.xxhash64(tokens, F.substring_index("masked", " ", LEADING_TOKENS))
-    return masked.where(tokens >= MIN_TOKENS).select("doc", leaf.alias("leaf"), F.xxhash64("masked").alias("line"), "masked")
+    filled = split.where(F.col("line").rlike(r"(?U)\S")).select("doc", _line_key(F.col("line")).alias("line"), _masked(F.col("line")).alias("masked"))
+    tokens = _tokens(F.col("masked"))
+    leaf = F.when(tokens >= MIN_TOKENS, F.xxhash64(tokens, F.substring_index("masked", " ", LEADING_TOKENS)))
+    return filled.select("doc", leaf.alias("leaf"), "line", "masked")
 
 
 def _varied_lines(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(line, leaf) of the lines that agree with the template of a leaf that holds several lines."""
-    several = lines.groupBy("leaf").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.min("doc").alias("first"), F.max("doc").alias("last"))
+    several = lines.where("leaf IS NOT NULL").groupBy("leaf").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.min("doc").alias("first"), F.max("doc").alias("last"))
     leaves = several.where("low != high AND first != last").select("leaf")
     # Two bytes a token are enough to compare lines place by place, and a fraction of the text to shuffle.
     hashed = F.transform(F.split("masked", " "), lambda token: (F.hash(token) % 32768).cast("short"))
@@ -63,7 +75,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     recurring = placed.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last").drop("last")
     gone = placed.join(recurring, "template").where("doc != first").groupBy("doc").agg(F.collect_set("line").alias("_gone_lines"))
     joined = docs.join(gone.withColumnRenamed("doc", "_gone_doc"), docs[id_col] == F.col("_gone_doc"), "left")
-    kept = F.filter(F.split(docs[text_col], "\n"), lambda line: ~F.array_contains("_gone_lines", F.xxhash64(_masked(line))))
+    kept = F.filter(F.split(docs[text_col], "\n"), lambda line: ~F.array_contains("_gone_lines", _line_key(line)))
     touched = F.col("_gone_doc").isNotNull()
     joined = joined.withColumn("_kept_lines", F.when(touched, kept))
     text = F.when(touched, F.array_join("_kept_lines", "\n")).otherwise(docs[text_col])
