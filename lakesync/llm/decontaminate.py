@@ -4,14 +4,17 @@ The automaton holds every word sequence of every benchmark item. Reading a docum
 it tracks the longest sequence ending at the current word that some item contains; from
 ``window`` words on, those words are a leak. An item shorter than the window leaks as a whole.
 
+Large item sets are searched in parts, one automaton after the other, and what they find is united.
+
 Null and empty texts have no words and no leaks; items without words are ignored; item ids that
-repeat count once; every row gets a row, so repeated documents are reported alike.
+repeat count once; items without an id leak like others but cannot be named; every row gets a row, so repeated documents are reported alike.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +24,14 @@ from pyspark.sql import functions as F
 from lakesync.llm.words import Words, found_in, slices, words_of
 
 WINDOW = 10
-# Benchmarks are fixed test suites. The automaton takes about 1 kB a word on each executor, so
-# larger item sets must be given in parts.
+# An automaton takes about 1 kB a word on each executor, so larger item sets are cut into parts.
 MAX_BENCHMARK_CHARS = 5_000_000
 
 
 class SuffixAutomaton:
     """All word sequences of a set of items, with the items that hold each window."""
 
-    def __init__(self, items: list[tuple[str, list[int]]], window: int):
+    def __init__(self, items: list[tuple[str | None, list[int]]], window: int):
         self.window = window
         self.step: list[dict[int, int]] = [{}]
         self.link, self.size = [-1], [0]
@@ -101,13 +103,19 @@ class SuffixAutomaton:
                 at = self.link[at]
 
 
-def build_automaton(benchmark: DataFrame, window: int = WINDOW, item_col: str = "item_id", text_col: str = "text") -> SuffixAutomaton:
-    """Read the benchmark items (a suite of bounded size, which is checked) into an automaton."""
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("item IS NOT NULL")
+def benchmark_parts(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> list[DataFrame]:
+    """The items, dealt by a hash over as many parts as keep each automaton small."""
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if chars > MAX_BENCHMARK_CHARS:
-        raise ValueError(f"the benchmark has {chars} characters; give it in parts of at most {MAX_BENCHMARK_CHARS}")
-    rows = sorted(set(map(tuple, items.collect())))
+    if chars <= MAX_BENCHMARK_CHARS:
+        return [items]
+    n = math.ceil(2 * chars / MAX_BENCHMARK_CHARS)  # half full on average, as hashes deal unevenly
+    return [items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == i) for i in range(n)]
+
+
+def build_automaton(items: DataFrame, window: int = WINDOW) -> SuffixAutomaton:
+    """Read one part of the benchmark items into an automaton."""
+    rows = sorted(set(map(tuple, items.collect())), key=lambda row: (row[0] is None, row[0] or "", row[1]))
     if not rows:
         return SuffixAutomaton([], window)
     found = words_of(pa.array([text for _, text in rows], pa.string()))
@@ -125,19 +133,62 @@ def _leaks(found: Words, automaton: SuffixAutomaton) -> tuple[np.ndarray, dict[i
         if known[start] and end - start >= automaton.least:
             for a, b, n in automaton.matches(found.hashes[start:end].tolist()):
                 hit[start + a : start + b] = True
-                items.setdefault(int(found.text[start]), set()).add(automaton.ids[n])
+                named = items.setdefault(int(found.text[start]), set())
+                if automaton.ids[n] is not None:
+                    named.add(automaton.ids[n])
     return hit, items
 
 
+def _search(docs: DataFrame, benchmark: DataFrame, window: int, text_col: str) -> tuple[DataFrame, Callable]:
+    """The documents, maybe with more columns, and what gives the leaks of a batch of them."""
+    context, parts = docs.sparkSession.sparkContext, benchmark_parts(benchmark)
+    if len(parts) == 1:
+        shared = context.broadcast(build_automaton(parts[0], window))
+        return docs, lambda part, found: _leaks(found, shared.value)
+
+    # Leaks depend on the text alone, so those of each part are kept by its digest.
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    texts = docs.select(digest.alias("_digest"), F.col(text_col).alias("text"))
+
+    def search(automaton):
+        def run(batches):
+            for part in slices(batches, "text"):
+                found = words_of(part.column("text"))
+                hit, items = _leaks(found, automaton.value)
+                first, leaking = found.first(), sorted(items)
+                places = [np.flatnonzero(hit[first[n] : first[n + 1]]).tolist() for n in leaking]
+                columns = [part.column("_digest").take(pa.array(leaking, pa.int64())), pa.array(places, pa.list_(pa.int32())), pa.array([sorted(items[n]) for n in leaking], pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, ["_digest", "_places", "_items"])
+
+        return run
+
+    leaks = None
+    for items in parts:  # one automaton at a time in the executors' memory
+        shared = context.broadcast(build_automaton(items, window))
+        found = texts.mapInArrow(search(shared), "_digest string, _places array<int>, _items array<string>").dropDuplicates(["_digest"]).checkpoint()
+        shared.unpersist()
+        leaks = found if leaks is None else leaks.union(found)
+    united = leaks.groupBy("_digest").agg(*[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("_places", "_items")])
+
+    def read(part, found):
+        hit, items, first = np.zeros(len(found.hashes), bool), {}, found.first()
+        for n, (places, names) in enumerate(zip(part.column("_places").to_pylist(), part.column("_items").to_pylist(), strict=True)):
+            if places is not None:
+                hit[first[n] + np.array(places, np.int64)] = True
+                items[n] = set(names)
+        return hit, items
+
+    return docs.withColumn("_digest", digest).join(united, "_digest", "left").drop("_digest"), read
+
+
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each document: words, leaked words, the leaking items in order, and a digest of their ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(build_automaton(benchmark, window))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows, leaks = _search(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), benchmark, window, "text")
 
     def scan(batches):
         for part in slices(batches, "text"):
             found = words_of(part.column("text"))
-            hit, items = _leaks(found, shared.value)
+            hit, items = leaks(part, found)
             ids = [sorted(items.get(n, ())) for n in range(part.num_rows)]
             hits = np.bincount(found.text[hit], minlength=part.num_rows)
             yield pa.RecordBatch.from_arrays(
@@ -162,12 +213,15 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = W
 
     All columns stay as they are but the text; a document without leaks keeps its exact text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(build_automaton(benchmark, window))
+    rows, leaks = _search(docs, benchmark, window, text_col)
+
+    docs_columns = docs.columns
 
     def clean(batches):
         for part in slices(batches, text_col):
             found = words_of(part.column(text_col))
-            hit, items = _leaks(found, shared.value)
+            hit, items = leaks(part, found)
+            part = part.select(docs_columns)
             if items:
                 texts, keep, first = part.column(text_col).to_pylist(), np.ones(part.num_rows, bool), found.first()
                 for n in items:
@@ -184,4 +238,4 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = W
                 part = part.set_column(index, part.schema.field(index), pa.array(texts, part.schema.field(index).type)).filter(pa.array(keep))
             yield part
 
-    return docs.mapInArrow(clean, docs.schema)
+    return rows.mapInArrow(clean, docs.schema)
