@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card and phone numbers are matched and checked (part sizes, digit
 counts, Luhn sum). Secrets such as passwords and tokens have no fixed form, so several labelers vote
-on every long run of letters and digits: patterns of its shape, a gazetteer of names that announce a
+on every long run of letters and digits and every value assigned to a telling name: patterns of its shape, a gazetteer of names that announce a
 secret, and the characters around it. Expectation-maximisation over how often each combination of
 votes occurs estimates how reliable each labeler is, without any labelled text. The resulting
 probabilities train a logistic classifier, which decides on every candidate.
@@ -28,11 +28,15 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}  # texts without this character have no match
-SECRET = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]{10,}+"
 
 # Names that announce a secret value.
 SECRET_NAMES = ["password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "api-key", "access_key", "auth", "bearer", "credential"]
 
+# Candidates: whatever is assigned to such a name (the first look back is cheap and rules out most
+# places), and whole runs of 11 or more letters and digits with a digit anywhere.
+_NAMED = r"""(?<=[=:]\s{0,2}["']?|[rR]\s)(?<=(?i:%s)["']?\s{0,2}[=:]\s{0,2}["']?|(?i:bearer)\s)(?![=:])[^\s"'<>&,;]*[^\s"'<>&,;.)\]}]""" % "|".join(SECRET_NAMES)
+SECRET = _NAMED + r"|(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{11,}+"
+
 SPAN = "struct<start:int,kind_no:int,end:int,kind:string,found:string,before:string>"
 
 
