@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from lakesync.llm.chat_format import format_conversations, loss_texts, read_turns, text_part
 from lakesync.llm.decontaminate import benchmark_overlap
 from lakesync.llm.exact_index import exact_duplicates
+from lakesync.llm.lexical_search import search_documents
 from lakesync.llm.line_templates import drop_recurring_lines
 from lakesync.llm.near_duplicates import near_duplicate_classes
 from lakesync.llm.personal_data import personal_data_report
 from lakesync.llm.piece_encoding import encode_documents, model_path
 from lakesync.llm.repeated_passages import remove_repeated_passages
+from lakesync.llm.shard_tree import even_tree, place_documents, with_own_region
+from lakesync.llm.token_alignment import alignment_report, default_files
 from lakesync.llm.toxicity import score_severity, train_severity
 from lakesync.llm.url_rules import judge_urls
 from lakesync.session import read_table
@@ -91,3 +94,20 @@ def severity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = train_severity(docs, read_table(spark, tables_dir, "labels"))
     return score_severity(docs, model).select("doc_id", "severity", "p_toxic", (F.col("p_toxic") >= model.cutoff).alias("toxic"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def shard_places(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """Where every document is stored, and where it would be with one more shard."""
+    tree = even_tree(shards)
+    placed = place_documents(read_table(spark, tables_dir, "documents"), tree, with_own_region(tree))
+    return placed.withColumn("law", F.lit("key"))  # the id and the shards alone decide
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    return alignment_report(read_table(spark, tables_dir, "documents"), default_files())
