@@ -10,7 +10,8 @@ Documents that agree in a whole band of coordinates meet; each is compared with
 of them that hashes rank first or last. Links of similarity 0.8 or more are kept, decided on the
 shingles themselves where the signatures leave doubt, and joined into classes. Where documents that
 met are still in several classes, as when many share a template, those that share one of their
-rarest shingles are compared too: two sets can only be similar enough if they do.
+rarest shingles are compared too: two sets can only be similar enough if they do. Each first meets the
+most typical document with that shingle, which settles most copies of one text without pairing them.
 
 A text of fewer than five words is one shingle; texts without words, null ones included, are
 copies of each other. A row without an id is a class of its own. Ties break towards the
@@ -126,19 +127,39 @@ def _other(values: DataFrame, *columns: str) -> DataFrame:
     return values.withColumnsRenamed({c: f"other_{c}" for c in columns})
 
 
-def pairs_sharing_rare_units(units: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """(id, other) of different classes that may reach ``similarity``; no such pair is left out.
+def rare_shared_units(units: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """(id, class_id, size, common, unit): the rarest units of each set that sets of other classes hold too.
 
-    Of its units, a set as similar as that to another can miss a share of ``1 - similarity`` in it. So
-    the two share one of that many and one more of their units, taken from the rarest on.
+    Any two sets of different classes that reach ``similarity`` share one of these units. They have a least
+    number of units in common, which grows with both sizes; a set's partner is at least as large as the
+    smallest sets that hold that many of its units. Sets with too few shared units have no partner and go.
+    So do the strongly altered copies of a text, however many copies it has.
     """
-    held = units.select("id", F.size("units").alias("size"), F.explode("units").alias("unit"))
-    shared = held.groupBy("unit").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    common = held.join(shared, "unit").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "unit"))).alias("common"))
-    # Units that no other document has are the rarest and use up their share of the places.
-    places = (F.size("common") - F.ceil(F.col("size") * similarity - 1e-9) + 1).cast("int")
-    rare = common.where(places > 0).select("id", "size", F.explode(F.slice("common", F.lit(1), places)).alias("found"))
-    rare = rare.select("id", "size", "found.unit").join(classes, "id").checkpoint()
+    held = units.join(classes, "id").select("id", "class_id", F.size("units").alias("size"), F.explode("units").alias("unit"))
+    across = held.groupBy("unit").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    found = held.join(across.where("low < high").drop("low", "high"), "unit").groupBy("id", "class_id", "size").agg(F.collect_list(F.struct("n", "unit", "least")).alias("shared"))
+    few = F.ceil(F.col("size") * similarity - 1e-9).cast("int")
+    partner = F.element_at(F.array_sort(F.transform("shared", lambda u: u["least"])), few)
+    needed = F.greatest(few, F.ceil((F.col("size") + partner) * (similarity / (1 + similarity)) - 1e-9).cast("int"))
+    # Units that no other class has are the rarest and use up their share of the places.
+    able = found.where(F.size("shared") >= few).withColumn("places", F.size("shared") - needed + 1).where("places > 0")
+    rarest = F.slice(F.array_sort(F.transform("shared", lambda u: F.struct(u["n"], u["unit"]))), F.lit(1), F.col("places"))
+    return able.select("id", "class_id", "size", (F.size("shared") / F.col("size")).alias("common"), F.explode(rarest).alias("found")).select("id", "class_id", "size", "common", "found.unit")
+
+
+def pairs_with_typical(rare: DataFrame) -> DataFrame:
+    """(id, other): each set with the most typical one that holds the same rare unit, if of another class.
+
+    Copies of one text that were altered in different places are most similar to the least altered one.
+    """
+    typical = rare.groupBy("unit").agg(F.max(F.struct("common", "id", "class_id")).alias("typical"))
+    met = rare.join(typical, "unit").where(F.col("class_id") != F.col("typical.class_id"))
+    return met.select("id", F.col("typical.id").alias("other")).distinct()
+
+
+def pairs_across_classes(rare: DataFrame, similarity: float) -> DataFrame:
+    """(id, other): all sets of different classes that share a rare unit and are close enough in size."""
+    rare = rare.drop("common").checkpoint()
     sides = rare.select("unit", "class_id").distinct()
     crossing = sides.join(_other(sides, "class_id"), "unit").where("class_id < other_class_id")
     pairs = crossing.join(rare, ["unit", "class_id"]).join(_other(rare, "id", "size", "class_id"), ["unit", "other_class_id"])
@@ -190,10 +211,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     mixed = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("n > 3 AND low != high")
     crowded = placed.join(mixed, "key", "left_semi").select("id", "class_id").distinct().checkpoint()
     if not crowded.isEmpty():
-        pairs = pairs_sharing_rare_units(units_of(crowded), crowded, similarity)
-        further = links(pairs.join(single.select("id", "signature"), "id"))
-        if not further.isEmpty():
-            classes = connected(linked.union(further))
+        for pairs_of in (pairs_with_typical, lambda rare: pairs_across_classes(rare, similarity)):
+            now = crowded.select("id").join(classes, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
+            pairs = pairs_of(rare_shared_units(units_of(crowded), now, similarity))
+            further = links(pairs.join(single.select("id", "signature"), "id"))
+            if not further.isEmpty():
+                linked = linked.union(further)
+                classes = connected(linked)
 
     named = sketches.select("id", "sum1", "sum2").join(equal, ["sum1", "sum2"], "left")
     found = named.join(classes.select(F.col("id").alias("first_id"), "class_id"), "first_id", "left")
