@@ -159,7 +159,7 @@ def pairs_with_typical(rare: DataFrame) -> DataFrame:
 
 def pairs_across_classes(rare: DataFrame, similarity: float) -> DataFrame:
     """(id, other): all sets of different classes that share a rare unit and are close enough in size."""
-    rare = rare.drop("common").checkpoint()
+    rare = rare.drop("common")
     sides = rare.select("unit", "class_id").distinct()
     crossing = sides.join(_other(sides, "class_id"), "unit").where("class_id < other_class_id")
     pairs = crossing.join(rare, ["unit", "class_id"]).join(_other(rare, "id", "size", "class_id"), ["unit", "other_class_id"])
@@ -211,13 +211,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     mixed = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("n > 3 AND low != high")
     crowded = placed.join(mixed, "key", "left_semi").select("id", "class_id").distinct().checkpoint()
     if not crowded.isEmpty():
+        rare = rare_shared_units(units_of(crowded), crowded, similarity).checkpoint()
         for pairs_of in (pairs_with_typical, lambda rare: pairs_across_classes(rare, similarity)):
-            now = crowded.select("id").join(classes, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
-            pairs = pairs_of(rare_shared_units(units_of(crowded), now, similarity))
-            further = links(pairs.join(single.select("id", "signature"), "id"))
+            further = links(pairs_of(rare).join(single.select("id", "signature"), "id"))
             if not further.isEmpty():
                 linked = linked.union(further)
                 classes = connected(linked)
+                rare = rare.drop("class_id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")).checkpoint()
 
     named = sketches.select("id", "sum1", "sum2").join(equal, ["sum1", "sum2"], "left")
     found = named.join(classes.select(F.col("id").alias("first_id"), "class_id"), "first_id", "left")
