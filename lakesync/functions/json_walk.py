@@ -36,6 +36,8 @@ _EXACT = re.compile(
     r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{1,6})([+-])(\d{2})(\d{2})", re.ASCII
 )
 
+_HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+
 
 def _struct(*fields) -> T.StructType:
     return T.StructType([T.StructField(name, dtype) for name, dtype in fields])
@@ -99,6 +101,14 @@ def render_value(value) -> str:
     return str(value)
 
 
+def whole_characters(text: str) -> str:
+    """``text`` with U+FFFD for halves of characters, which trackers leave behind when they cut texts.
+
+    They are valid in JSON but cannot be written as UTF-8.
+    """
+    return _HALF_CHARACTER.sub("\ufffd", text)
+
+
 def _load_object(text):
     if text is None:
         return None
@@ -131,7 +141,7 @@ def timestamp_stats_udf(offset: str = "+1100"):
             updated = fields.get("updated") if isinstance(fields, dict) else None
             conv.append(counts[0] if obj is not None else None)
             unch.append(counts[1] if obj is not None else None)
-            upd.append(updated if isinstance(updated, str) else None)
+            upd.append(whole_characters(updated) if isinstance(updated, str) else None)
         return pd.DataFrame({"n_converted": conv, "n_unchanged": unch, "updated_out": upd})
 
     return stats
@@ -166,7 +176,7 @@ def stringify_fields_udf(names: list[str]):
                     cols[f"{n}_text"].append(None)
                 else:
                     value = fields.get(n) if isinstance(fields, dict) else None
-                    cols[f"{n}_text"].append(render_value(value))
+                    cols[f"{n}_text"].append(whole_characters(render_value(value)))
         return pd.DataFrame(cols)
 
     return render
@@ -199,7 +209,7 @@ def issue_record_udf(mapping: dict[str, str], excluded: list[str], offset: str =
             kept = {k: v for k, v in renamed.items() if k not in drop}
             if more is not None:
                 kept.update(json.loads(more))
-            out.append(json.dumps(null_empty_objects(kept, [0, 0]), ensure_ascii=False))
+            out.append(whole_characters(json.dumps(null_empty_objects(kept, [0, 0]), ensure_ascii=False)))
         return pd.Series(out, dtype=object)
 
     return record

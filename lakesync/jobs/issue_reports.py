@@ -222,6 +222,20 @@ def open_backlog_daily(
     return backlog.open_backlog_daily(backlog.latest_issues(_fetches(spark, tables_dir)), first_day, last_day)
 
 
+def status_flow_daily(
+    spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2025, 1, 6), last_day: dt.date = dt.date(2025, 6, 30)
+) -> DataFrame:
+    """Issues per project and workflow status at the end of every day, for a cumulative flow diagram."""
+    parsed = _fetches(spark, tables_dir)
+    return changelog.status_flow_daily(changelog.changelog_items(parsed), backlog.latest_issues(parsed), first_day, last_day)
+
+
+def issue_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who held each issue, and in which status, at any time since its creation."""
+    parsed = _fetches(spark, tables_dir)
+    return changelog.issue_periods(changelog.changelog_items(parsed), backlog.latest_issues(parsed), ("status", "assignee"))
+
+
 def assignee_open_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backlog.assignee_open_load(backlog.latest_issues(_fetches(spark, tables_dir)))
 

@@ -16,13 +16,17 @@ from lakesync.plans.issue_sync import (
     SyncSettings,
     apply_batch,
     batch_rows,
+    change_feed,
     clean_records,
     field_mapping,
     route,
+    store_run_cursors,
     winners,
 )
+from lakesync.operators.runs import cursor_history
 from lakesync.session import fresh_dir, read_table
 from lakesync.sinks import tables
+from lakesync.sources.fetches import parse_bodies
 
 # Sync runs applied together by the replay, per project (runs are grouped in run order).
 REPLAY_BATCHES = 2
@@ -164,6 +168,19 @@ def sync_issues_incremental(
     return rows.select("project_key", "table_name", "issue_key", "issue_id", "updated_utc", "run_id")
 
 
+def cursor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every landed run, then store and read back the cursor each succeeded run left."""
+    fetches, runs, dictionary, type_tables = _inputs(spark, tables_dir)
+    family = replay_runs(spark, fetches, runs, dictionary, type_tables, SyncSettings("*"))
+    return store_run_cursors(family, cursor_history(parse_bodies(fetches), runs))
+
+
+def issue_change_feed(spark: SparkSession, tables_dir: str, excluded_types: tuple[str, ...] = ("Epic",)) -> DataFrame:
+    """What every sync run inserted, updated, moved or deleted in the issue tables."""
+    fetches, runs, _, type_tables = _inputs(spark, tables_dir)
+    return change_feed(fetches, runs.where(F.col("status") != "failed"), type_tables, excluded_types)
+
+
 def schema_rows(schema: T.StructType, prefix: str = "") -> list[tuple[str, str, bool, int]]:
     """``(path, type, nullable, depth)`` of every field, nested ones included (``a.b``, ``a[].b``)."""
     out = []

@@ -35,6 +35,7 @@ def latest_issues(parsed: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.fields.assignee.name", "string").alias("assignee"),
         F.try_variant_get(v, "$.fields.priority.name", "string").alias("priority"),
         F.try_variant_get(v, "$.fields.parent.key", "string").alias("parent_key"),
+        F.try_variant_get(v, "$.fields.status.name", "string").alias("status"),
     )
     return latest_by_update(rows)
 

@@ -7,6 +7,8 @@ a partial aggregation: repeated items collapse on the map side before the shuffl
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,3 +103,47 @@ def top_changed_fields(items: DataFrame, top: int = 10) -> DataFrame:
     ranked = counts.orderBy(F.col("n_changes").desc(), F.col("field").asc_nulls_last()).limit(top)
     w = Window.orderBy(F.col("n_changes").desc(), F.col("field").asc_nulls_last())
     return ranked.select("field", "n_changes", "n_issues", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def issue_periods(items: DataFrame, latest: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """``issue_key, valid_from, valid_to`` and the value of each field: gapless periods from creation on.
+
+    ``latest`` has ``created_utc`` and the present value of each field. Before a field's first change it had
+    the value that this change replaced; changes dated before the creation count from the creation on.
+    A new period starts only where a value differs; the last one has no end.
+    """
+    issues = latest.where(F.col("created_utc").isNotNull()).select("issue_key", "created_utc", *fields)
+    changes = items.where(F.col("field").isin(*fields) & F.col("changed_at").isNotNull()).withColumn("turn", F.struct("changed_at", "history_id", "item_no"))
+
+    def of(field: str, value: str):
+        return F.when(F.col("field") == field, F.struct("turn", F.struct(F.col(value).alias("value")).alias("now")))
+
+    firsts = changes.groupBy("issue_key").agg(*[F.min(of(f, "from_string"))["now"].alias(f"first_{f}") for f in fields])
+    begun = [F.coalesce(f"first_{f}", F.struct(F.col(f).alias("value"))).alias(f) for f in fields]
+    starts = issues.join(firsts, "issue_key", "left").select("issue_key", F.col("created_utc").alias("at"), F.lit(False).alias("later"), *begun)
+    dated = changes.join(issues.select("issue_key", "created_utc"), "issue_key").withColumn("at", F.greatest("changed_at", "created_utc"))
+    moves = dated.groupBy("issue_key", "at").agg(*[F.max(of(f, "to_string"))["now"].alias(f) for f in fields]).withColumn("later", F.lit(True))
+    states = starts.unionByName(moves).groupBy("issue_key", "at").agg(*[F.max(F.when(F.col(f).isNotNull(), F.struct("later", f)))[f].alias(f) for f in fields])
+    w = Window.partitionBy("issue_key").orderBy("at")
+    filled = states.select("issue_key", "at", F.struct(*[F.last(f, ignorenulls=True).over(w)["value"].alias(f) for f in fields]).alias("state"))
+    changed = filled.withColumn("before", F.lag("state").over(w)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return changed.select("issue_key", F.col("at").alias("valid_from"), F.lead("at").over(w).alias("valid_to"), "state.*")
+
+
+def status_flow_daily(items: DataFrame, latest: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """``project_key, day, status, n_issues`` at the end of each day; statuses without issues have no row.
+
+    An issue enters a status on the day a period begins and leaves it on the day it ends, so the work is one
+    aggregation and a running sum over the days on which a status gained or lost issues.
+    """
+    projects = latest.where(F.col("project_key").isNotNull()).select("issue_key", "project_key")
+    periods = issue_periods(items, latest, ("status",)).join(projects, "issue_key")
+    enter = periods.select("project_key", "status", F.to_date("valid_from").alias("day"), F.lit(1).alias("delta"))
+    leave = periods.where(F.col("valid_to").isNotNull()).select("project_key", "status", F.to_date("valid_to").alias("day"), F.lit(-1).alias("delta"))
+    moved = enter.unionByName(leave).withColumn("day", F.greatest("day", F.lit(first_day)))
+    deltas = moved.where(F.col("day") <= F.lit(last_day)).groupBy("project_key", "status", "day").agg(F.sum("delta").alias("delta"))
+    w = Window.partitionBy("project_key", "status").orderBy("day")
+    last = F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.lit(last_day))
+    runs = deltas.select("project_key", "status", "day", last.alias("last"), F.sum("delta").over(w).alias("n_issues")).where("n_issues > 0")
+    days = F.explode(F.sequence("day", "last", F.expr("INTERVAL 1 DAY"))).alias("day")
+    return runs.select("project_key", days, "status", "n_issues")

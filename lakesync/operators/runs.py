@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesync.functions.timestamps import seconds_between, truncate_ntz
+from lakesync.operators.spans import with_running
 from lakesync.sources.fetches import field_time
 
 
@@ -144,6 +145,18 @@ def sync_restart_point(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def cursor_history(parsed: DataFrame, runs: DataFrame) -> DataFrame:
+    """``run_id, project_key, run_no, last_update`` of every succeeded run.
+
+    A project's runs are numbered in the order they started. The cursor is the latest update among all
+    valid issues fetched so far, by crashed runs too, so it never goes back.
+    """
+    fetched = parsed.where("valid").groupBy("run_id").agg(F.max(field_time(F.col("v"), "updated")).alias("run_max"))
+    ordered = runs.select("run_id", "project_key", "started_at", "status").join(fetched, "run_id", "left")
+    numbered = with_running(ordered, "project_key", "started_at", ["started_at", "run_id"], "run_max", "run_no", "last_update")
+    return numbered.where("status = 'succeeded'").select("run_id", "project_key", "run_no", "last_update")
+
+
 def row_counts(ledger: DataFrame, fetches: DataFrame, runs: DataFrame) -> DataFrame:
     """``kind, subject, n``: rows of the copied table, and landed rows per sync run."""
     table = ledger.agg(F.count(F.lit(1)).alias("n")).select(

@@ -37,9 +37,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.functions import json_walk
-from lakesync.functions.timestamps import NOUMEA_OFFSET, epoch_micros
+from lakesync.functions.timestamps import NOUMEA_OFFSET, epoch_micros, ntz_from_micros
 from lakesync.operators.lookup import small_side
 from lakesync.operators.schema_merge import conform_frame, merge_structs
+from lakesync.operators.spans import with_previous
 from lakesync.session import fresh_dir
 from lakesync.sinks import tables
 from lakesync.sinks.tables import table_id
@@ -49,6 +50,7 @@ KEY = "jira"
 LINEAGE = ("_project_key", "_run_id", "_run_started_us", "_fetch_id")
 CURSOR_TABLE = "_sync_cursor"
 KEY_INDEX_TABLE = "_sync_keys"
+RUN_CURSOR_TABLE = "_sync_run_cursors"
 # JSON text written for typed timestamps, and the zone it is in.
 RECORD_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -319,3 +321,41 @@ def _next_cursor(family: IssueFamily, keys: DataFrame) -> DataFrame:
         F.max("last_update").alias("last_update"),
         F.max(F.struct("run_started_us", "run_id")).alias("pos"),
     ).select("project_key", "last_update", "pos.run_started_us", "pos.run_id")
+
+
+def store_run_cursors(family: IssueFamily, cursors: DataFrame) -> DataFrame:
+    """Add one cursor a run to the family's history and return it as stored.
+
+    Call it once the runs' tables are published. A run stored before is replaced, so storing it again
+    adds no second row.
+    """
+    ident = family.ident(RUN_CURSOR_TABLE)
+    if tables.exists(family.spark, ident):
+        held = family.spark.table(ident)
+        cursors = held.join(cursors.select("run_id"), "run_id", "left_anti").select(held.columns).unionByName(cursors)
+    tables.publish(cursors, ident, fresh_dir(family.spark, "sync-run-cursors"))
+    return family.spark.table(ident)
+
+
+def change_feed(fetches: DataFrame, runs: DataFrame, type_tables: DataFrame, excluded_types: tuple[str, ...]) -> DataFrame:
+    """What every run changed in the issue tables, one row per run and key.
+
+    Columns: run_id, issue_key, project_key, change (``insert``, ``delete``, ``move`` or ``update``),
+    from_table, to_table, fetch_id. Applied in run order, the rows give the tables of the sync. A key
+    that was in no table before and is in none afterwards has no row.
+    """
+    rows = batch_rows(fetches, runs).groupBy("_run_id", KEY).agg(F.max(F.struct("_fetch_id", "type_name", "_project_key", "_run_started_us")).alias("w"))
+    routed = route(rows.select("_run_id", KEY, "w.*"), type_tables, excluded_types)
+    dated = routed.withColumn("_started", ntz_from_micros(F.col("_run_started_us")))
+    told = with_previous(dated, KEY, "_started", ["_started", "_run_id"], "table_name", "before")
+    came, went = F.col("table_name"), F.col("before.table_name")
+    change = F.when(went.isNull(), "insert").when(came.isNull(), "delete").when(went != came, "move").otherwise("update")
+    return told.where(came.isNotNull() | went.isNotNull()).select(
+        F.col("_run_id").alias("run_id"),
+        F.col(KEY).alias("issue_key"),
+        F.col("_project_key").alias("project_key"),
+        change.alias("change"),
+        went.alias("from_table"),
+        came.alias("to_table"),
+        F.col("_fetch_id").alias("fetch_id"),
+    )
