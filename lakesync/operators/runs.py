@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesync.functions.timestamps import seconds_between, truncate_ntz
@@ -145,6 +145,16 @@ def sync_restart_point(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def cursors_before(parsed: DataFrame, runs: DataFrame, before: Column) -> DataFrame:
+    """``project_key, cursor``: latest update fetched by each project's runs started before an instant.
+
+    Every project of ``runs`` has a row, with a null cursor if nothing dated was fetched by then.
+    """
+    fetched = parsed.where("valid").groupBy("run_id").agg(F.max(field_time(F.col("v"), "updated")).alias("run_max"))
+    known = runs.select("run_id", "project_key", (F.col("started_at") < before).alias("counts")).join(fetched, "run_id", "left")
+    return known.groupBy("project_key").agg(F.max(F.when(F.col("counts"), F.col("run_max"))).alias("cursor"))
+
+
 def cursor_history(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     """``run_id, project_key, run_no, last_update`` of every succeeded run.
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesync.operators.spans import with_previous
 from lakesync.sources.fetches import field_time, issue_id, issue_type, project_key, text_at, updated_text
 
 
@@ -80,14 +81,10 @@ def run_order(key: str = "issue_key") -> Window:
 
 def type_changes(kept: DataFrame) -> DataFrame:
     """Kept rows whose type differs (null-safe) from the key's previous kept row."""
-    prev = F.lag("issue_type").over(run_order())
-    first = F.row_number().over(run_order()) == 1
-    return (
-        kept.select("issue_key", "run_id", "started_at", "issue_type", prev.alias("from_type"), first.alias("first"))
-        .where(~F.col("first") & ~F.col("issue_type").eqNullSafe(F.col("from_type")))
-        .select(
-            "issue_key", "run_id", "from_type", F.col("issue_type").alias("to_type"), F.col("started_at").alias("changed_at")
-        )
+    told = with_previous(kept, "issue_key", "started_at", ["started_at", "run_id"], "issue_type", "before")
+    moved = F.col("before").isNotNull() & ~F.col("issue_type").eqNullSafe(F.col("before.issue_type"))
+    return told.where(moved).select(
+        "issue_key", "run_id", F.col("before.issue_type").alias("from_type"), F.col("issue_type").alias("to_type"), F.col("started_at").alias("changed_at")
     )
 
 
@@ -117,14 +114,9 @@ def version_history(kept: DataFrame) -> DataFrame:
 
 def unchanged_refetches(kept: DataFrame) -> DataFrame:
     """Per project: kept rows that have a previous run, and those whose update text did not move."""
-    w = run_order()
-    prev = F.lag("updated_text").over(w)
-    has_prev = F.row_number().over(w) > 1
-    flagged = kept.select(
-        "project_key",
-        has_prev.alias("has_prev"),
-        (has_prev & (F.col("updated_text") == prev)).alias("same"),
-    )
+    told = with_previous(kept, "issue_key", "started_at", ["started_at", "run_id"], "updated_text", "before")
+    has_prev = F.col("before").isNotNull()
+    flagged = told.select("project_key", has_prev.alias("has_prev"), (has_prev & (F.col("updated_text") == F.col("before.updated_text"))).alias("same"))
     return flagged.groupBy("project_key").agg(
         F.sum(F.col("has_prev").cast("long")).alias("n_refetches"),
         F.sum(F.coalesce(F.col("same"), F.lit(False)).cast("long")).alias("n_unchanged"),

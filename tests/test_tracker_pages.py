@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakesync.session import fresh_dir
 from lakesync.sources.fetches import parse_bodies
 from lakesync.sources.tracker_pages import IssuePages
+from lakesync.sources.tracker_search import search_issues
 
 
 def test_pages_are_read_in_parallel_ranges(spark):
@@ -38,3 +39,26 @@ def test_pages_are_read_in_parallel_ranges(spark):
     os.rename(os.path.join(folder, "page-10.json"), os.path.join(folder, "page-x.json"))
     with pytest.raises(Exception, match="page-10.json"):
         df.collect()
+
+
+def test_searches_send_project_and_cursor_and_read_all_pages(spark):
+    # A tracker made up for the test: 250 issues in one project, few in another; it sends at most 40 at once.
+    asked = spark.sparkContext.accumulator(0)
+
+    def search(project, cursor, start, size):
+        asked.add(1)
+        sizes = {("A", None): 250, ("B", "2025/01/01 10:00"): 3, ("C", None): 0}
+        total = sizes[project, cursor]  # any other search is an error
+        return {"total": total, "issues": [{"key": f"{project}-{i}"} for i in range(start, min(start + min(size, 40), total))]}
+
+    searches = spark.createDataFrame([("A", None), ("B", "2025/01/01 10:00"), ("C", None)], "project_key string, cursor_text string")
+    rows = search_issues(searches, search).collect()
+    assert sorted(json.loads(r["body"])["key"] for r in rows) == sorted([f"A-{i}" for i in range(250)] + [f"B-{i}" for i in range(3)])
+    assert {r["page_start"] for r in rows if r["project_key"] == "A"} == {0, 100, 200}
+    assert asked.value == 3 + 3 + 3 + 2 + 1
+
+    def losing(project, cursor, start, size):
+        return {"total": 250, "issues": [] if start >= 100 else [{"key": "A-1"}] * size}
+
+    with pytest.raises(Exception, match="no issues from number"):
+        search_issues(searches, losing).collect()
