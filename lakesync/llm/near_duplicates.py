@@ -108,18 +108,30 @@ def _unit_lists(batches):
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """(id, class_id) for every id in ``links`` (columns a, b): the smallest id it is connected to."""
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    state = both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("id"), F.least("a", "low").alias("class_id")).checkpoint()
-    while True:
-        near = both.join(state, both.b == state.id).groupBy("a").agg(F.min("class_id").alias("near"))
-        lower = state.join(near, state.id == near.a, "left").select("id", F.least("class_id", "near").alias("next"), F.col("class_id").alias("was"))
-        jump = state.select(F.col("id").alias("next"), F.col("class_id").alias("over"))
-        moved = lower.join(jump, "next", "left").select("id", F.least("next", "over").alias("class_id"), "was").checkpoint()
-        changed = moved.where("class_id < was").limit(1).count()
-        state = moved.select("id", "class_id")
-        if not changed:
-            return state
+    """(id, class_id) for every id in ``links`` (columns a, b): the smallest id it is connected to.
+
+    In each round every id is replaced by the neighbour that a hash ranks first, itself included, and links
+    between equal ids go. So large groups shrink to few links at once, whatever the order of their ids.
+    """
+    spark = links.sparkSession
+
+    def stored(found: DataFrame) -> DataFrame:
+        path = fresh_dir(spark, "connected")  # a checkpoint would pass on what the planner knows, more in each round
+        found.write.parquet(path)
+        return spark.read.parquet(path)
+
+    links, turn = stored(links.select("a", "b")), 0
+    named = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id", F.col("id").alias("name"))
+    while not links.isEmpty():
+        both = links.union(links.select("b", "a"))
+        rank = [F.struct(F.xxhash64(c, F.lit(turn)).alias("turn"), F.col(c).alias("id")) for c in ("a", "b")]
+        near = both.groupBy("a").agg(F.min(rank[1]).alias("near"))
+        chosen = stored(near.select(F.col("a").alias("id"), F.least("near", rank[0])["id"].alias("next")))
+        moved = links.join(chosen.toDF("a", "next_a"), "a").join(chosen.toDF("b", "next_b"), "b").where("next_a != next_b")
+        links = stored(moved.select(F.col("next_a").alias("a"), F.col("next_b").alias("b")).distinct())
+        named = stored(named.join(chosen.toDF("name", "next"), "name", "left").select("id", F.coalesce("next", "name").alias("name")))
+        turn += 1
+    return stored(named.join(named.groupBy("name").agg(F.min("id").alias("class_id")), "name").select("id", "class_id"))
 
 
 def _other(values: DataFrame, *columns: str) -> DataFrame:
@@ -204,8 +216,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         sure = unsure.join(side("a", units, "units"), "a").join(side("b", units, "units"), "b").where(exact >= similarity).select("a", "b")
         return guessed.where(F.col("guess") >= similarity + DOUBT).select("a", "b").union(sure).checkpoint()
 
-    linked = links(meets)
-    classes = connected(linked)
+    classes = connected(links(meets))
     # Up to three members of a band have all been compared; so have, in effect, those of one class.
     placed = single.join(classes, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"), F.explode("bands").alias("key"))
     mixed = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("n > 3 AND low != high")
@@ -215,8 +226,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         for pairs_of in (pairs_with_typical, lambda rare: pairs_across_classes(rare, similarity)):
             further = links(pairs_of(rare).join(single.select("id", "signature"), "id"))
             if not further.isEmpty():
-                linked = linked.union(further)
-                classes = connected(linked)
+                classes = connected(further.union(classes.where("id != class_id").select("id", "class_id")))
                 rare = rare.drop("class_id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")).checkpoint()
 
     named = sketches.select("id", "sum1", "sum2").join(equal, ["sum1", "sum2"], "left")
