@@ -1,15 +1,19 @@
 """Drop lines that recur across documents, also where fields in them vary.
 
 Lines are parsed into a tree of fixed depth, as log parsers do: the number of tokens and the leading
-tokens, with numbers masked, lead to a leaf. In each leaf the most frequent token of every position
-gives a template, so fields that vary do not part lines; a line that agrees with it in most
-positions belongs to the template, any other line stands for itself. Of a template found in several
-documents only the lines in the document with the smallest id stay.
-
-Lines of fewer than ``MIN_TOKENS`` tokens have too little text for a template, and so has a line in a
-script without blanks: they recur only as exact copies, numbers included. Null texts stay null, and
-blank lines always stay.
-Rows without an id keep their text. Repeated rows lose the same lines. A document can end up empty.
+tokens, with numbers masked, lead to a leaf. A leaf holds several templates: its lines are grouped
+four times, by the first and by the second half of the tokens after the leading ones, and by every
+other token. In each group the most frequent token of every place gives a template. A line belongs
+to it when enough of the tokens after the leading ones agree; numbers are fields and never agree.
+Of its templates a line takes the one with most lines.
+
+A template counts when ``MIN_DOCS`` documents hold it, so two texts that differ in one word both
+stay. Of such a template only the lines in the document with the smallest id stay. All other lines,
+also short ones and those in scripts without blanks, recur only as exact copies, in two documents
+or more.
+
+Null texts stay null, and blank lines always stay. Rows without an id keep their text. Repeated rows
+lose the same lines. A document can end up empty. Other columns may have any name.
 """
 
 from __future__ import annotations
@@ -20,48 +24,58 @@ from pyspark.sql import functions as F
 from lakesync.session import fresh_dir
 
 LEADING_TOKENS = 3
-MIN_TOKENS = 3  # of a line whose fields may vary
-AGREEMENT = 0.8  # share of positions in which a line must agree with its leaf's template
-
-
-def _masked(line: Column) -> Column:
-    return F.regexp_replace(F.trim(line), "[0-9]+", "#")
-
-
-def _tokens(masked: Column) -> Column:
-    return F.length(masked) - F.length(F.replace(masked, F.lit(" "))) + 1
+AGREEMENT = 0.8  # share of the tokens after the leading ones in which a line agrees with its template
+MIN_TOKENS = LEADING_TOKENS + 5  # of a line that may vary in one place and still agree
+MIN_DOCS = 3  # that hold a template with varying fields
+NUMBER = -1  # stands for every token with a digit
 
 
 def _line_key(line: Column) -> Column:
-    """Equal for lines that are copies: numbers may differ, but not in short lines."""
-    masked = _masked(line)
-    return F.xxhash64(F.when(_tokens(masked) >= MIN_TOKENS, masked).otherwise(F.trim(line)))
+    return F.xxhash64(F.trim(line))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line that can be dropped: document, leaf of the tree (null for short lines), key, and the masked line."""
+    """Every line that can be dropped: document, key, and for longer ones the leaf, form and masked text."""
     split = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.explode(F.split(text_col, "\n")).alias("line"))
-    filled = split.where(F.col("line").rlike(r"(?U)\S")).select("doc", _line_key(F.col("line")).alias("line"), _masked(F.col("line")).alias("masked"))
-    tokens = _tokens(F.col("masked"))
+    filled = split.where(F.col("line").rlike(r"(?U)\S"))
+    masked = filled.select("doc", _line_key(F.col("line")).alias("line"), F.regexp_replace(F.trim("line"), "[0-9]+", "0").alias("masked"))
+    tokens = F.length("masked") - F.length(F.replace("masked", F.lit(" "))) + 1
     leaf = F.when(tokens >= MIN_TOKENS, F.xxhash64(tokens, F.substring_index("masked", " ", LEADING_TOKENS)))
-    return filled.select("doc", leaf.alias("leaf"), "line", "masked")
+    return masked.select("doc", "line", leaf.alias("leaf"), F.when(tokens >= MIN_TOKENS, F.xxhash64("masked")).alias("form"), "masked")
 
 
-def _varied_lines(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(line, leaf) of the lines that agree with the template of a leaf that holds several lines."""
-    several = lines.where("leaf IS NOT NULL").groupBy("leaf").agg(F.min("line").alias("low"), F.max("line").alias("high"), F.min("doc").alias("first"), F.max("doc").alias("last"))
-    leaves = several.where("low != high AND first != last").select("leaf")
+def _forms(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Distinct masked lines of the leaves with enough lines: leaf, form, tokens after the leading ones, number of lines."""
+    crowded = lines.where("leaf IS NOT NULL").groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first"), F.max("doc").alias("last"))
+    leaves = crowded.where((F.col("n") >= MIN_DOCS) & (F.col("first") != F.col("last"))).select("leaf")
     # Two bytes a token are enough to compare lines place by place, and a fraction of the text to shuffle.
-    hashed = F.transform(F.split("masked", " "), lambda token: (F.hash(token) % 32768).cast("short"))
-    tokenised = _lines(docs, id_col, text_col).select("leaf", "line", hashed.alias("tokens"))
-    texts = tokenised.join(leaves, "leaf").groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("n")).checkpoint()
-    tokens = texts.select("leaf", "n", F.posexplode("tokens").alias("place", "token"))
-    counted = tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("n"))
-    usual = counted.groupBy("leaf", "place").agg(F.max(F.struct("n", "token")).token.alias("token"))
-    agreeing = texts.select("leaf", "line", F.posexplode("tokens").alias("place", "token")).join(usual, ["leaf", "place", "token"], "left_semi")
-    sizes = texts.select("leaf", "line", F.size("tokens").alias("size"))
-    matched = agreeing.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("same")).join(sizes, ["leaf", "line"])
-    return matched.where(F.col("same") >= AGREEMENT * F.col("size")).select("line", "leaf")
+    rest = F.filter(F.split("masked", " "), lambda t, i: i >= LEADING_TOKENS)
+    hashed = F.transform(rest, lambda t: F.when(F.contains(t, F.lit("0")), NUMBER).otherwise(F.pmod(F.hash(t), F.lit(32767))).cast("short"))
+    tokenised = _lines(docs, id_col, text_col).select("leaf", "form", hashed.alias("tokens"))
+    return tokenised.join(leaves, "leaf").groupBy("leaf", "form").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("n")).checkpoint()
+
+
+def _templates(forms: DataFrame) -> DataFrame:
+    """(form, template) of the lines that agree with a template of their leaf."""
+    half = F.floor(F.size("tokens") / 2)
+    parts = [
+        F.filter("tokens", lambda t, i: i < half),
+        F.filter("tokens", lambda t, i: i >= half),
+        F.filter("tokens", lambda t, i: i % 2 == 0),
+        F.filter("tokens", lambda t, i: i % 2 == 1),
+    ]
+    keys = F.array(*[F.xxhash64("leaf", F.lit(number), part) for number, part in enumerate(parts)])
+    grouped = forms.select("form", "n", F.explode(keys).alias("template"))
+    crowded = grouped.groupBy("template").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_DOCS).select("template")
+    members = grouped.join(crowded, "template").join(forms.select("form", "tokens"), "form")
+    places = members.select("template", "n", F.posexplode("tokens").alias("place", "token"))
+    counted = places.groupBy("template", "place", "token").agg(F.sum("n").alias("n"))
+    usual = counted.groupBy("template", "place").agg(F.max(F.struct("n", "token")).token.alias("token"))
+    wording = usual.groupBy("template").agg(F.sort_array(F.collect_list(F.struct("place", "token"))).token.alias("usual"))
+    same = F.size(F.filter(F.zip_with("tokens", "usual", lambda a, b: (a == b) & (a != NUMBER)), lambda agrees: agrees))
+    agreeing = members.join(wording, "template").where(same >= AGREEMENT * F.size("tokens")).select("form", "template", "n")
+    sizes = agreeing.groupBy("template").agg(F.sum("n").alias("lines"))
+    return agreeing.join(sizes, "template").groupBy("form").agg(F.max(F.struct("lines", "template")).template.alias("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", dropped: str | None = None) -> DataFrame:
@@ -70,15 +84,18 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     path = fresh_dir(spark, "lines")
     _lines(docs, id_col, text_col).drop("masked").write.parquet(path)
     lines = spark.read.parquet(path)
-    varied = _varied_lines(docs, lines, id_col, text_col).withColumnRenamed("leaf", "template")
-    placed = lines.select("doc", "line").join(varied, "line", "left").select("doc", "line", F.coalesce("template", "line").alias("template"))
+    templates = _templates(_forms(docs, lines, id_col, text_col)).checkpoint()
+    held = lines.select("doc", "form").join(templates, "form").groupBy("template").agg(F.count_distinct("doc").alias("docs"))
+    varied = templates.join(held.where(F.col("docs") >= MIN_DOCS), "template").select("form", "template")
+    placed = lines.select("doc", "line", "form").join(varied, "form", "left").select("doc", "line", F.coalesce("template", "line").alias("template"))
     recurring = placed.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last").drop("last")
-    gone = placed.join(recurring, "template").where("doc != first").groupBy("doc").agg(F.collect_set("line").alias("_gone_lines"))
-    joined = docs.join(gone.withColumnRenamed("doc", "_gone_doc"), docs[id_col] == F.col("_gone_doc"), "left")
-    kept = F.filter(F.split(docs[text_col], "\n"), lambda line: ~F.array_contains("_gone_lines", _line_key(line)))
-    touched = F.col("_gone_doc").isNotNull()
-    joined = joined.withColumn("_kept_lines", F.when(touched, kept))
-    text = F.when(touched, F.array_join("_kept_lines", "\n")).otherwise(docs[text_col])
-    count = F.when(touched, F.size(F.split(docs[text_col], "\n")) - F.size("_kept_lines")).otherwise(0)
-    columns = [text.alias(c) if c == text_col else docs[c] for c in docs.columns]
+    gone = placed.join(recurring, "template").where("doc != first").groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    joined = row.join(gone, F.col("row")[id_col] == F.col("doc"), "left")
+    text = F.col("row")[text_col]
+    kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("lines", _line_key(line)))
+    joined = joined.withColumn("kept", F.when(F.col("doc").isNotNull(), kept))
+    cleaned = F.when(F.col("doc").isNotNull(), F.array_join("kept", "\n")).otherwise(text)
+    count = F.when(F.col("doc").isNotNull(), F.size(F.split(text, "\n")) - F.size("kept")).otherwise(0)
+    columns = [(cleaned if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns]
     return joined.select(*columns, *([count.cast("long").alias(dropped)] if dropped else []))
