@@ -57,11 +57,17 @@ def format_conversations(turns: DataFrame, parts: Column, id_col: str = "conv_id
     files = F.filter("parts", lambda p: ~p["type"].eqNullSafe("text"))
     numbered = rows.withColumn("files", files).withColumn("first_file", F.coalesce(F.sum(F.size("files")).over(before), F.lit(0)))
 
-    def visit(part: Column, i: Column) -> Column:
-        earlier = F.size(F.filter(F.slice("parts", F.lit(1), i), lambda p: ~p["type"].eqNullSafe("text")))
-        number = (F.col("first_file") + earlier + 1).cast("string")
-        placeholder = F.concat(F.lit("<|"), F.coalesce(part["type"], F.lit("file")), F.lit(":"), number, F.lit("|>"))
-        return F.when(part["type"].eqNullSafe("text"), escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder)
+    # Text parts up to the next file are joined before they are escaped: a control string may begin in one and end in another.
+    at = F.filter(F.transform("parts", lambda p, i: F.when(~p["type"].eqNullSafe("text"), i + 1)), lambda i: i.isNotNull())
+    bounds = F.concat(F.array(F.lit(0)), at, F.array(F.size("parts") + 1))
+
+    def visit(i: Column) -> Column:
+        """The text before file ``i`` of the turn, and the file's placeholder."""
+        start, end = F.get("bounds", i), F.get("bounds", i + 1)
+        texts = F.transform(F.slice("parts", start + 1, end - start - 1), lambda p: F.coalesce(p["text"], F.lit("")))
+        kind, number = F.coalesce(F.get("files", i)["type"], F.lit("file")), (F.col("first_file") + i + 1).cast("string")
+        placeholder = F.when(i < F.size("files"), F.concat(F.lit("<|"), kind, F.lit(":"), number, F.lit("|>"))).otherwise("")
+        return F.concat(escape(F.array_join(texts, "")), placeholder)
 
     costs = F.create_map(*[F.lit(x) for pair in TOKENS_PER_UNIT.items() for x in pair])
     attachments = F.transform(
@@ -74,8 +80,9 @@ def format_conversations(turns: DataFrame, parts: Column, id_col: str = "conv_id
         ),
     )
     head = F.concat(F.lit(START), "role", F.lit("\n"))
-    rendered = numbered.select(
-        "*", head.alias("head"), F.array_join(F.transform("parts", visit), "").alias("content"), attachments.alias("attached")
+    content = F.array_join(F.transform(F.sequence(F.lit(0), F.size("files")), visit), "")
+    rendered = numbered.withColumn("bounds", bounds).select(
+        "*", head.alias("head"), content.alias("content"), attachments.alias("attached")
     ).withColumn("size", F.length("head") + F.length("content") + len(END))
     start = F.coalesce(F.sum("size").over(before), F.lit(0))
     placed = rendered.withColumn("start", start).withColumn("from", F.col("start") + F.length("head"))
