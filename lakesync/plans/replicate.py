@@ -137,8 +137,42 @@ def replicate_schema(
     else:
         with ThreadPoolExecutor(max_workers=max(1, options.parallel_tables)) as pool:
             rows = list(pool.map(lambda n: copy_table(source, target, schema, n, options), names))
+    return _finish(spark, rows)
+
+
+def _finish(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """The report of all tables; raises when one failed."""
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     failed = [r["table_name"] for r in rows if r["status"] != "ok"]
     if failed:
         raise ReplicationFailed(failed, report)
     return report
+
+
+def append_schema(spark: SparkSession, source, target, schema: str, options: CopyOptions | None = None) -> DataFrame:
+    """Append what ``source`` reads to every table of ``schema`` that the warehouse already holds.
+
+    Columns are matched by name; targets gain the columns they lack, and required columns turn
+    optional where an appended row has no value. Tables without a target are left alone. A failing
+    table's target stays unchanged; failures are reported as by :func:`replicate_schema`.
+    """
+    options = options or CopyOptions()
+    dataset = options.dataset_for(schema)
+    names = sorted(r["table_name"] for r in source.catalog().where(F.col("table_schema") == schema).select("table_name").distinct().collect())
+
+    def append(table: str) -> dict:
+        started = time.monotonic()
+        row = dict.fromkeys(("rows_written", "partitions", "error", "kept_columns")) | {"table_schema": schema, "table_name": table, "status": "failed"}
+        try:
+            df = source.read_table(schema, table)
+            row["kept_columns"] = df.columns
+            result = target.append(decimals_to_float(df, options.decimal_type) if options.decimal_type else df, dataset, table)
+            target.verify(dataset, table, result)
+            row |= {"status": "ok", "rows_written": result.rows}
+        except Exception as exc:  # a table fails alone; the error is reported
+            row["error"] = f"{type(exc).__name__}: {str(exc)[:500]}"
+        return row | {"seconds": time.monotonic() - started}
+
+    with ThreadPoolExecutor(max_workers=max(1, options.parallel_tables)) as pool:
+        rows = list(pool.map(append, [name for name in names if target.exists(dataset, name)]))
+    return _finish(spark, rows)

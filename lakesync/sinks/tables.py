@@ -17,6 +17,7 @@ rows sent.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PROPERTY = "lakesync.version"
+REQUIRED_PROPERTY = "lakesync.required"  # JSON list of the columns in which every row has a value
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
 
@@ -78,9 +80,28 @@ def _stamp(spark: SparkSession, ident: str, view: bool = False) -> int:
     return version
 
 
-def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
+def required_columns(spark: SparkSession, ident: str) -> list[str]:
+    """Columns of a native table that must have a value in every row."""
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {ident}").collect()}
+    return json.loads(props.get(REQUIRED_PROPERTY, "[]"))
+
+
+def require_columns(spark: SparkSession, ident: str, columns: list[str]) -> None:
+    """Record which columns of a native table must have a value in every row."""
+    text = json.dumps(columns).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {ident} SET TBLPROPERTIES ('{REQUIRED_PROPERTY}' = '{text}')")
+
+
+def _observed(df: DataFrame, required: list[str] | tuple = ()) -> tuple[DataFrame, Observation]:
+    """Count the rows during the write, and the values of the ``required`` columns."""
     obs = Observation(f"rows_{uuid.uuid4().hex}")
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    filled = [F.count(F.col(quote(name))).alias(f"filled_{i}") for i, name in enumerate(required)]
+    return df.observe(obs, F.count(F.lit(1)).alias("rows"), *filled), obs
+
+
+def columns_lacking_values(obs: Observation, required: list[str]) -> set[str]:
+    """The required columns in which a written row had no value."""
+    return {name for i, name in enumerate(required) if obs.get.get(f"filled_{i}", 0) < _row_count(obs)}
 
 
 def _row_count(obs: Observation) -> int:
@@ -127,11 +148,20 @@ def _fits(new: T.DataType, held: T.DataType) -> bool:
     return isinstance(held, T.StringType) and isinstance(new, (T.IntegralType, T.BooleanType, T.StringType, T.DecimalType))
 
 
+def refuse_lossy(df: DataFrame, held: T.StructType, name: str) -> None:
+    """Raise when the types of the table ``name`` would change values of ``df``."""
+    known = {f.name.lower(): f for f in held.fields}
+    lossy = [f.name for f in df.schema.fields if f.name.lower() in known and not _fits(f.dataType, known[f.name.lower()].dataType)]
+    if lossy:
+        raise TypeError(f"{name}: the table's types would change values of {', '.join(lossy)}")
+
+
 def append_evolve(df: DataFrame, ident: str) -> WriteResult:
     """Append by column name to a native table, first adding the columns the table lacks.
 
     New top-level columns are added with ``ALTER TABLE ... ADD COLUMNS`` (nullable, so earlier
-    rows read them as null); columns the batch lacks are appended as nulls. An append whose values
+    rows read them as null); columns the batch lacks are appended as nulls. A column recorded as
+    required (``require_columns``) turns optional when an appended row has no value for it. An append whose values
     would change in the table's types is refused. Nothing is matched
     by position.
     """
@@ -141,17 +171,19 @@ def append_evolve(df: DataFrame, ident: str) -> WriteResult:
     before = table_version(spark, ident)
     rows_before = spark.table(ident).count()
     current = spark.table(ident).schema
-    known = {f.name.lower(): f for f in current.fields}
-    lossy = [f.name for f in df.schema.fields if f.name.lower() in known and not _fits(f.dataType, known[f.name.lower()].dataType)]
-    if lossy:
-        raise TypeError(f"{ident}: the table's types would change values of {', '.join(lossy)}")
+    refuse_lossy(df, current, ident)
+    known = {name.lower() for name in current.names}
     new = [f for f in df.schema.fields if f.name.lower() not in known]
     if new:
         cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in new)
         spark.sql(f"ALTER TABLE {ident} ADD COLUMNS ({cols})")
         current = spark.table(ident).schema
-    observed, obs = _observed(_align(df, current))
+    required = required_columns(spark, ident)
+    observed, obs = _observed(_align(df, current), required)
     observed.write.mode("append").saveAsTable(ident)
+    lacking = columns_lacking_values(obs, required)
+    if lacking:
+        require_columns(spark, ident, [name for name in required if name not in lacking])
     after = _stamp(spark, ident)
     return WriteResult(ident, "append", _row_count(obs), before, after, rows_before)
 

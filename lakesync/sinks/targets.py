@@ -7,16 +7,24 @@
   commit time of its last write (the ``_SUCCESS`` marker Spark writes when a job commits).
 
 Both count the rows sent during the write (an ``Observation``) and expose the same checks.
+
+Parquet folders cannot say which columns must have a value. :class:`FolderTarget` keeps that, with the
+names and types of the columns, in the file ``_table_schema.json`` of the folder; the first append writes it.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lakesync.sinks import tables
 
+SCHEMA_FILE = "_table_schema.json"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -51,14 +59,61 @@ class FolderTarget:
     def columns(self, dataset: str, table: str) -> list[str] | None:
         if not self.exists(dataset, table):
             return None
-        return self.spark.read.parquet(self.path(dataset, table)).columns
+        return self.schema(dataset, table).names
+
+    def schema(self, dataset: str, table: str) -> T.StructType:
+        """Columns of a table; those that must have a value are not nullable."""
+        p, fs = _fs(self.spark, f"{self.path(dataset, table)}/{SCHEMA_FILE}")
+        if not fs.exists(p):
+            return self.spark.read.parquet(self.path(dataset, table)).schema
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return T.StructType.fromJson(json.loads(text))
+
+    def set_schema(self, dataset: str, table: str, schema: T.StructType) -> None:
+        """Publish the columns of a table: written beside the old file, then renamed over it."""
+        folder = self.path(dataset, table)
+        new, fs = _fs(self.spark, f"{folder}/_{uuid.uuid4().hex}.json")
+        stream = fs.create(new)
+        try:
+            stream.write(bytearray(schema.json().encode()))
+        finally:
+            stream.close()
+        jvm = self.spark.sparkContext._jvm
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(new.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        renames = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        renames[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        context.rename(new, _fs(self.spark, f"{folder}/{SCHEMA_FILE}")[0], renames)
 
     def drop(self, dataset: str, table: str) -> None:
         """Nothing to do: an overwrite replaces a folder's data and schema together, so a table
         whose columns drifted is recreated by the write itself."""
 
     def read(self, dataset: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(dataset, table))
+        return self.spark.read.schema(self.schema(dataset, table)).parquet(self.path(dataset, table))
+
+    def append(self, df: DataFrame, dataset: str, table: str) -> tables.WriteResult:
+        """Append by column name, ignoring case; the table gains the columns it lacks.
+
+        New columns are optional, and a required column turns optional when an appended row has no
+        value for it. Rows are committed first and the columns published after them, so a failed
+        append changes nothing. An append whose values would change in the table's types is refused.
+        """
+        held = self.schema(dataset, table)
+        tables.refuse_lossy(df, held, table)
+        known = {name.lower() for name in held.names}
+        added = [T.StructField(f.name, f.dataType, True) for f in df.schema.fields if f.name.lower() not in known]
+        wide = T.StructType(held.fields + added)
+        before, rows_before = self.version(dataset, table), self.read(dataset, table).count()
+        required = [f.name for f in held.fields if not f.nullable]
+        observed, obs = tables._observed(tables._align(df, wide), required)
+        observed.write.mode("append").parquet(self.path(dataset, table))
+        lacking = tables.columns_lacking_values(obs, required)
+        self.set_schema(dataset, table, T.StructType([T.StructField(f.name, f.dataType, f.nullable or f.name in lacking) for f in wide.fields]))
+        return tables.WriteResult(self.path(dataset, table), "append", tables._row_count(obs), before, self.version(dataset, table), rows_before)
 
     def write(self, df: DataFrame, dataset: str, table: str, mode: str = "overwrite") -> tables.WriteResult:
         path = self.path(dataset, table)
@@ -117,5 +172,9 @@ class CatalogTarget:
     def write(self, df: DataFrame, dataset: str, table: str, mode: str = "overwrite") -> tables.WriteResult:
         return tables.write_direct(df, self.ident(dataset, table), mode)
 
+    def append(self, df: DataFrame, dataset: str, table: str) -> tables.WriteResult:
+        """Append by column name; new columns are added, and required ones relaxed where values lack."""
+        return tables.append_evolve(df, self.ident(dataset, table))
+
     def verify(self, dataset: str, table: str, result: tables.WriteResult) -> None:
         tables.verify_write(self.spark, result)
