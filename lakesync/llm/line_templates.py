@@ -27,18 +27,23 @@ LEADING_TOKENS = 3
 AGREEMENT = 0.8  # share of the tokens after the leading ones in which a line agrees with its template
 MIN_TOKENS = LEADING_TOKENS + 5  # of a line that may vary in one place and still agree
 MIN_DOCS = 3  # that hold a template with varying fields
-NUMBER = -1  # stands for every token with a digit
+NUMBER_TOKEN = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"  # every token with a digit, written "0" in masked lines
 
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _token(token: Column) -> Column:
+    """Two bytes a token are enough to compare lines place by place, and a fraction of the text to shuffle."""
+    return F.shiftright(F.hash(token), 16).cast("short")
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line that can be dropped: document, key, and for longer ones the leaf, form and masked text."""
     split = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.explode(F.split(text_col, "\n")).alias("line"))
     filled = split.where(F.col("line").rlike(r"(?U)\S"))
-    masked = filled.select("doc", _line_key(F.col("line")).alias("line"), F.regexp_replace(F.trim("line"), "[0-9]+", "0").alias("masked"))
+    masked = filled.select("doc", _line_key(F.col("line")).alias("line"), F.regexp_replace(F.trim("line"), NUMBER_TOKEN, "0").alias("masked"))
     tokens = F.length("masked") - F.length(F.replace("masked", F.lit(" "))) + 1
     leaf = F.when(tokens >= MIN_TOKENS, F.xxhash64(tokens, F.substring_index("masked", " ", LEADING_TOKENS)))
     return masked.select("doc", "line", leaf.alias("leaf"), F.when(tokens >= MIN_TOKENS, F.xxhash64("masked")).alias("form"), "masked")
@@ -48,11 +53,9 @@ def _forms(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> Dat
     """Distinct masked lines of the leaves with enough lines: leaf, form, tokens after the leading ones, number of lines."""
     crowded = lines.where("leaf IS NOT NULL").groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first"), F.max("doc").alias("last"))
     leaves = crowded.where((F.col("n") >= MIN_DOCS) & (F.col("first") != F.col("last"))).select("leaf")
-    # Two bytes a token are enough to compare lines place by place, and a fraction of the text to shuffle.
-    rest = F.filter(F.split("masked", " "), lambda t, i: i >= LEADING_TOKENS)
-    hashed = F.transform(rest, lambda t: F.when(F.contains(t, F.lit("0")), NUMBER).otherwise(F.pmod(F.hash(t), F.lit(32767))).cast("short"))
-    tokenised = _lines(docs, id_col, text_col).select("leaf", "form", hashed.alias("tokens"))
-    return tokenised.join(leaves, "leaf").groupBy("leaf", "form").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("n")).checkpoint()
+    tokenised = _lines(docs, id_col, text_col).select("leaf", "form", F.transform(F.split("masked", " "), _token).alias("tokens"))
+    forms = tokenised.join(leaves, "leaf").groupBy("leaf", "form").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("n"))
+    return forms.withColumn("tokens", F.filter("tokens", lambda t, i: i >= LEADING_TOKENS)).checkpoint()
 
 
 def _templates(forms: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def _templates(forms: DataFrame) -> DataFrame:
     counted = places.groupBy("template", "place", "token").agg(F.sum("n").alias("n"))
     usual = counted.groupBy("template", "place").agg(F.max(F.struct("n", "token")).token.alias("token"))
     wording = usual.groupBy("template").agg(F.sort_array(F.collect_list(F.struct("place", "token"))).token.alias("usual"))
-    same = F.size(F.filter(F.zip_with("tokens", "usual", lambda a, b: (a == b) & (a != NUMBER)), lambda agrees: agrees))
+    same = F.size(F.filter(F.zip_with("tokens", "usual", lambda a, b: (a == b) & (a != _token(F.lit("0")))), lambda agrees: agrees))
     agreeing = members.join(wording, "template").where(same >= AGREEMENT * F.size("tokens")).select("form", "template", "n")
     sizes = agreeing.groupBy("template").agg(F.sum("n").alias("lines"))
     return agreeing.join(sizes, "template").groupBy("form").agg(F.max(F.struct("lines", "template")).template.alias("template"))
