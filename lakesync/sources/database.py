@@ -136,12 +136,18 @@ class ParquetSource:
         return self.catalog_df
 
     def table_size(self, schema: str, table: str) -> int | None:
+        """Bytes the catalog lists, or those of the folder if it has outgrown them; None when unknown."""
         rows = (
             self.catalog_df.where((F.col("table_schema") == schema) & (F.col("table_name") == table))
             .select("total_bytes")
             .collect()
         )
-        return rows[0][0] if rows and rows[0][0] is not None else None
+        if not rows or not rows[0][0]:
+            return None
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.tables[(schema, table)])
+        stored = path.getFileSystem(context._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+        return max(rows[0][0], stored)
 
     def read_table(self, schema: str, table: str, partition_column: str | None = None, num_partitions: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self.tables[(schema, table)])

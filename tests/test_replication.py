@@ -140,6 +140,12 @@ def test_one_failing_table_is_isolated(spark):
     assert target.read("ods_test", "invoices").schema["amount"].dataType.simpleString() == "float"
 
 
+def test_a_table_that_outgrew_its_listed_size_is_copied_in_more_parts(spark):
+    source, target = _three_table_source(spark), FolderTarget(spark, fresh_dir(spark, "wh"))
+    row = copy_table(source, target, "test", "accounts", CopyOptions(partition_bytes=500))  # listed with 10 bytes
+    assert row["status"] == "ok" and row["rows_written"] == 4 and row["partitions"] > 1
+
+
 def test_fail_fast_stops_at_first_failure(spark):
     source = _FailingSource(_three_table_source(spark), "audit")
     target = FolderTarget(spark, fresh_dir(spark, "wh"))
