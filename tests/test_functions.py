@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,3 +192,14 @@ def test_timestamp_text_edge_cases(spark):
         assert [r[0] for r in df.select(cursor_text(parsed, "Z")).collect()] == ["2025/03/09 02:30", None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_documents_are_walked_a_few_at_a_time():
+    body = '{"key": "A-1", "fields": {"updated": "2025-01-01T11:00:00.0+1100"}}'
+    bodies = pa.array([body, None] * 1000)
+    stats = list(json_walk.timestamp_stats_udf().func(iter([bodies])))
+    assert sum(map(len, stats)) == 2000 and max(map(len, stats)) <= json_walk.AT_ONCE
+    assert stats[-1].to_pylist()[-2:] == [
+        {"n_converted": 1, "n_unchanged": 0, "updated_out": "2025-01-01 00:00:00.000000"},
+        {"n_converted": None, "n_unchanged": None, "updated_out": None},
+    ]
