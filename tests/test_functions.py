@@ -196,9 +196,11 @@ def test_timestamp_text_edge_cases(spark):
 
 def test_documents_are_walked_a_few_at_a_time():
     body = '{"key": "A-1", "fields": {"updated": "2025-01-01T11:00:00.0+1100"}}'
-    bodies = pa.array([body, None] * 1000)
+    bodies, extra = pa.array([body, None] * 1000), pa.array([None, '{"n": 1}'] * 1000)
+    records = list(json_walk.issue_record_udf({}, []).func(iter([(bodies, extra)])))
     stats = list(json_walk.timestamp_stats_udf().func(iter([bodies])))
-    assert sum(map(len, stats)) == 2000 and max(map(len, stats)) <= json_walk.AT_ONCE
+    for parts in (records, stats):
+        assert sum(map(len, parts)) == 2000 and max(map(len, parts)) <= json_walk.AT_ONCE
     assert stats[-1].to_pylist()[-2:] == [
         {"n_converted": 1, "n_unchanged": 0, "updated_out": "2025-01-01 00:00:00.000000"},
         {"n_converted": None, "n_unchanged": None, "updated_out": None},
