@@ -6,8 +6,9 @@ coordinate keeps its earliest dart. Two documents agree in a coordinate as often
 Jaccard similarity says. Few darts are needed: a threshold that falls with a document's weight
 lets through about as many for a long text as for a short one.
 
-Documents that agree in a whole band of coordinates meet; each is compared with up to four
-of them that hashes rank first or last. Links of similarity 0.8 or more are kept, decided on the
+Documents that agree in a whole band of coordinates meet; each is compared with the most typical of
+them, the one that meets most others in all its bands. So the copies of a text, however many, are compared
+with few documents and not with each other. Links of similarity 0.8 or more are kept, decided on the
 shingles themselves where the signatures leave doubt, and joined into classes. Where documents that
 met are still in several classes, as when many share a template, those that share one of their
 rarest shingles are compared too: two sets can only be similar enough if they do. Each first meets the
@@ -34,7 +35,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5  # a pair of similarity 0.8 shares no band once in 20,000 times
 COORDINATES = BANDS * BAND_ROWS
-ORDERS = 5
 DOUBT = 0.15  # four standard errors of the signatures' estimate
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -107,19 +107,19 @@ def _unit_lists(batches):
         yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(units.view(np.int64)))], ["id", "units"])
 
 
+def stored(found: DataFrame) -> DataFrame:
+    """The same rows, written and read again; a checkpoint would pass on what the planner knows, more in each round."""
+    path = fresh_dir(found.sparkSession, "near-duplicates")
+    found.write.parquet(path)
+    return found.sparkSession.read.parquet(path)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(id, class_id) for every id in ``links`` (columns a, b): the smallest id it is connected to.
 
     In each round every id is replaced by the neighbour that a hash ranks first, itself included, and links
     between equal ids go. So large groups shrink to few links at once, whatever the order of their ids.
     """
-    spark = links.sparkSession
-
-    def stored(found: DataFrame) -> DataFrame:
-        path = fresh_dir(spark, "connected")  # a checkpoint would pass on what the planner knows, more in each round
-        found.write.parquet(path)
-        return spark.read.parquet(path)
-
     links, turn = stored(links.select("a", "b")), 0
     named = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id", F.col("id").alias("name"))
     while not links.isEmpty():
@@ -134,6 +134,22 @@ def connected(links: DataFrame) -> DataFrame:
     return stored(named.join(named.groupBy("name").agg(F.min("id").alias("class_id")), "name").select("id", "class_id"))
 
 
+def shared_bands(single: DataFrame) -> DataFrame:
+    """(id, key, n): the bands of each document that others have too, and how many documents have them."""
+    members = single.select("id", F.explode("bands").alias("key"))
+    return members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key").select("id", "key", "n")
+
+
+def meetings(shared: DataFrame) -> DataFrame:
+    """(id, others): each document with the most typical one of every band; in bands of up to three, all meet."""
+    placed = shared.join(shared.groupBy("id").agg(F.sum("n").alias("met")), "id")
+    rank = F.struct("met", "id")
+    leaders = placed.groupBy("key").agg(F.max(rank).id.alias("first"), F.min(rank).id.alias("last"))
+    others = F.when(F.col("n") > 3, F.array("first")).otherwise(F.array("first", "last"))
+    met = shared.join(leaders, "key").select("id", F.explode(others).alias("other")).where("id != other")
+    return met.groupBy("id").agg(F.collect_set("other").alias("others"))
+
+
 def _other(values: DataFrame, *columns: str) -> DataFrame:
     """The same rows with ``columns`` renamed for the second document of a pair."""
     return values.withColumnsRenamed({c: f"other_{c}" for c in columns})
@@ -147,7 +163,7 @@ def rare_shared_units(units: DataFrame, classes: DataFrame, similarity: float) -
     smallest sets that hold that many of its units. Sets with too few shared units have no partner and go.
     So do the strongly altered copies of a text, however many copies it has.
     """
-    held = units.join(classes, "id").select("id", "class_id", F.size("units").alias("size"), F.explode("units").alias("unit"))
+    held = stored(units.join(classes, "id").select("id", "class_id", F.size("units").alias("size"), F.explode("units").alias("unit")))
     across = held.groupBy("unit").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
     found = held.join(across.where("low < high").drop("low", "high"), "unit").groupBy("id", "class_id", "size").agg(F.collect_list(F.struct("n", "unit", "least")).alias("shared"))
     few = F.ceil(F.col("size") * similarity - 1e-9).cast("int")
@@ -170,8 +186,12 @@ def pairs_with_typical(rare: DataFrame) -> DataFrame:
 
 
 def pairs_across_classes(rare: DataFrame, similarity: float) -> DataFrame:
-    """(id, other): all sets of different classes that share a rare unit and are close enough in size."""
-    rare = rare.drop("common")
+    """(id, other): all sets of different classes that share a rare unit and are close enough in size.
+
+    One changed word changes several units; of units that the same sets hold, one is enough.
+    """
+    holders = rare.groupBy("unit").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+    rare = rare.drop("common").join(holders.groupBy("n", "ids").agg(F.min("unit").alias("unit")), "unit", "left_semi")
     sides = rare.select("unit", "class_id").distinct()
     crossing = sides.join(_other(sides, "class_id"), "unit").where("class_id < other_class_id")
     pairs = crossing.join(rare, ["unit", "class_id"]).join(_other(rare, "id", "size", "class_id"), ["unit", "other_class_id"])
@@ -181,23 +201,15 @@ def pairs_across_classes(rare: DataFrame, similarity: float) -> DataFrame:
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """For each document its class (smallest id of the class) and whether it is the one to keep."""
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    path = fresh_dir(spark, "near-duplicates")
-    texts.mapInArrow(_sketch, f"id {id_type}, sum1 long, sum2 long, bands array<long>, signature array<short>").write.parquet(path)
-    sketches = spark.read.parquet(path)
+    sketches = stored(texts.mapInArrow(_sketch, f"id {id_type}, sum1 long, sum2 long, bands array<long>, signature array<short>"))
 
     # Equal weighted sets are one text from here on, named by its smallest id.
     equal = sketches.where("id IS NOT NULL").groupBy("sum1", "sum2").agg(F.min("id").alias("first_id"))
     single = sketches.join(equal.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]).select("id", "bands", "signature")
-    members = single.select("id", F.posexplode("bands").alias("band", "key"))
-    # Few orders for all bands: a member of a large group meets 20 others at most, in several bands.
-    draws = [F.struct(F.xxhash64("id", F.col("band") % ORDERS, F.lit(i)).alias("turn"), "id") for i in range(2)]
-    leaders = members.groupBy("key").agg(*[f(draw).id.alias(f"{f.__name__}{i}") for i, draw in enumerate(draws) for f in (F.min, F.max)]).where("min0 != max0")
-    met = members.join(leaders, "key").select("id", F.explode(F.array_distinct(F.array(*leaders.columns[1:]))).alias("other")).where("id != other")
-    # Met documents are gathered per member, four a band at most, never per leader.
-    meets = single.join(met.groupBy("id").agg(F.collect_set("other").alias("others")), "id").select("id", "signature", F.explode("others").alias("other"))
+    shared = stored(shared_bands(single))
+    meets = single.join(meetings(shared), "id").select("id", "signature", F.explode("others").alias("other"))
 
     def side(name: str, values: DataFrame, column: str) -> DataFrame:
         return values.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{name}"))
@@ -211,15 +223,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         guessed = close.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "guess").distinct().checkpoint()
         unsure = guessed.where(F.col("guess") < similarity + DOUBT)
         units = units_of(unsure.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-        shared = F.size(F.array_intersect("units_a", "units_b"))
-        exact = shared / (F.size("units_a") + F.size("units_b") - shared)
+        common = F.size(F.array_intersect("units_a", "units_b"))
+        exact = common / (F.size("units_a") + F.size("units_b") - common)
         sure = unsure.join(side("a", units, "units"), "a").join(side("b", units, "units"), "b").where(exact >= similarity).select("a", "b")
         return guessed.where(F.col("guess") >= similarity + DOUBT).select("a", "b").union(sure).checkpoint()
 
     classes = connected(links(meets))
     # Up to three members of a band have all been compared; so have, in effect, those of one class.
-    placed = single.join(classes, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"), F.explode("bands").alias("key"))
-    mixed = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("n > 3 AND low != high")
+    placed = shared.where("n > 3").join(classes, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"), "key")
+    mixed = placed.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
     crowded = placed.join(mixed, "key", "left_semi").select("id", "class_id").distinct().checkpoint()
     if not crowded.isEmpty():
         rare = rare_shared_units(units_of(crowded), crowded, similarity).checkpoint()
