@@ -98,6 +98,12 @@ class Group:
         body = mix((total[end] - total[self.start]) * down[self.start])
         return mix(body + (self.suffix - self.start).astype(np.uint64) * np.uint64(256) + self.count.astype(np.uint64))
 
+    def leads_of_several(self) -> np.ndarray:
+        """The leads that stand in more than one document of the group."""
+        order = np.argsort(self.lead, kind="stable")  # strings are in reading order, so equal leads stay sorted by document
+        lead, doc = self.lead[order], self.doc[order]
+        return np.unique(lead[1:][(lead[1:] == lead[:-1]) & (doc[1:] != doc[:-1])])
+
     def first_owner(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each different string first stands in the smallest document, and each string's number there."""
         order = np.lexsort((self.owner, self.digest))
@@ -175,8 +181,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def strings(key, table, shared):
         group = Group(table)
-        pairs = np.unique(np.stack([group.lead, group.doc.astype(np.uint64)], axis=1), axis=0)[:, 0]
-        within = np.unique(pairs[1:][pairs[1:] == pairs[:-1]])
+        within = group.leads_of_several()
         first, _ = group.first_owner()
         first = first[found_in(group.lead[first], np.union1d(_unpack(shared, "leads", np.uint64), within))[0]]
         lead = _words8(group.raw)[group.suffix[first]].byteswap()
