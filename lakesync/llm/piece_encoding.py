@@ -29,7 +29,7 @@ from lakesync.llm.words import found_in, mix, slices
 
 SPACE = "▁"
 LONG_WORD = 23  # characters; their at most 64 merges fit a bit mask, longer words are merged one at a time from a heap
-CACHE_CUTS = 400_000
+CACHE_CUTS = 150_000  # a cut takes about 300 bytes
 STEP_WORDS = 8_000  # merged together; their arrays fit into a processor's cache
 NEVER = np.iinfo(np.int32).max
 
@@ -219,9 +219,11 @@ class Encoder:
         """Piece ids of every word; ``occurrences`` are the hashes that its skips are drawn from."""
         if len(self.ids) > CACHE_CUTS:
             self._forget()
-        fresh = [w for w in set(words) - self.plain.keys() if len(w) <= LONG_WORD]
-        self.plain.update(zip(fresh, self._add(fresh, np.zeros(len(fresh), np.uint64), np.zeros(len(fresh), np.int64)), strict=True))
         cuts = np.fromiter(map(self.plain.get, words, repeat(-1)), np.int64, len(words))
+        unknown = [n for n in np.flatnonzero(cuts < 0).tolist() if len(words[n]) <= LONG_WORD]
+        fresh = list(dict.fromkeys([words[n] for n in unknown]))
+        self.plain.update(zip(fresh, self._add(fresh, np.zeros(len(fresh), np.uint64), np.zeros(len(fresh), np.int64)), strict=True))
+        cuts[unknown] = [self.plain[words[n]] for n in unknown]
         going, draw = np.flatnonzero(cuts >= 0) if self.dropout else np.zeros(0, np.int64), 0
         while len(going):
             skip = self.after[cuts[going]] + self._passed(occurrences[going], np.uint64([draw]))
@@ -252,21 +254,24 @@ def model_path(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
+    """Encode rows of doc_id, text and key; only a small part of a batch is held as words at a time."""
+    for part in slices(batches, "text"):
+        texts = part.column("text").to_pylist()
+        ids = _encode(texts, encoder, part.column("key").to_numpy())
+        sizes = np.array([len(x) for x in ids])
+        same = [encoder.table.decode(x.tolist()) == t.encode() for x, t in zip(ids, texts, strict=True)]
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(np.concatenate(ids)))
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same), lists], ["doc_id", "n_pieces", "lossless", "piece_ids"])
+
+
 def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Piece ids of every text, their number, and whether they decode to the same text."""
     shared = docs.sparkSession.sparkContext.broadcast(PieceTable(model_file))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.xxhash64(F.col(id_col)).alias("key"))
 
     def encode(batches):
-        table = shared.value
-        encoder = Encoder(table, seed % 2**64, dropout)
-        for part in slices(batches, "text", 4 << 20):
-            texts = part.column("text").to_pylist()
-            ids = _encode(texts, encoder, part.column("key").to_numpy())
-            sizes = np.array([len(x) for x in ids])
-            same = [table.decode(x.tolist()) == t.encode() for x, t in zip(ids, texts, strict=True)]
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same), lists], ["doc_id", "n_pieces", "lossless", "piece_ids"])
+        return encode_batches(batches, Encoder(shared.value, seed % 2**64, dropout))
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(encode, f"doc_id {id_type}, n_pieces long, lossless boolean, piece_ids array<int>")
