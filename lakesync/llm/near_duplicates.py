@@ -114,21 +114,35 @@ def stored(found: DataFrame) -> DataFrame:
     return found.sparkSession.read.parquet(path)
 
 
-def connected(links: DataFrame) -> DataFrame:
+def renamed(links: DataFrame, names: DataFrame) -> DataFrame:
+    """The different links that are left when each end takes its name in ``names`` (id, name), if it has one."""
+    ends = links.join(names.toDF("a", "name_a"), "a", "left").join(names.toDF("b", "name_b"), "b", "left")
+    ends = ends.select(F.coalesce("name_a", "a").alias("x"), F.coalesce("name_b", "b").alias("y")).where("x != y")
+    return ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def connected(links: DataFrame, classes: DataFrame | None = None) -> DataFrame:
     """(id, class_id) for every id in ``links`` (columns a, b): the smallest id it is connected to.
 
+    ``classes`` are found before and joined by the links; their ids are in the result too.
+
     In each round every id is replaced by the neighbour that a hash ranks first, itself included, and links
-    between equal ids go. So large groups shrink to few links at once, whatever the order of their ids.
+    between equal ids go. So large groups shrink to few links at once, whatever the order of their ids. Each
+    ranking holds for two rounds: the first moves the middle of a star to the best of its ends, and the
+    second moves all others there.
     """
-    links, turn = stored(links.select("a", "b")), 0
+    links, turn = stored(links.select("a", "b") if classes is None else renamed(links, classes)), 0
+    if classes is not None and links.isEmpty():
+        return classes
     named = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id", F.col("id").alias("name"))
+    if classes is not None:
+        named = classes.toDF("id", "name").union(named.join(classes, "id", "left_anti"))
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        rank = [F.struct(F.xxhash64(c, F.lit(turn)).alias("turn"), F.col(c).alias("id")) for c in ("a", "b")]
+        rank = [F.struct(F.xxhash64(c, F.lit(turn // 2)).alias("turn"), F.col(c).alias("id")) for c in ("a", "b")]
         near = both.groupBy("a").agg(F.min(rank[1]).alias("near"))
         chosen = stored(near.select(F.col("a").alias("id"), F.least("near", rank[0])["id"].alias("next")))
-        moved = links.join(chosen.toDF("a", "next_a"), "a").join(chosen.toDF("b", "next_b"), "b").where("next_a != next_b")
-        links = stored(moved.select(F.col("next_a").alias("a"), F.col("next_b").alias("b")).distinct())
+        links = stored(renamed(links, chosen))
         named = stored(named.join(chosen.toDF("name", "next"), "name", "left").select("id", F.coalesce("next", "name").alias("name")))
         turn += 1
     return stored(named.join(named.groupBy("name").agg(F.min("id").alias("class_id")), "name").select("id", "class_id"))
@@ -207,7 +221,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     # Equal weighted sets are one text from here on, named by its smallest id.
     equal = sketches.where("id IS NOT NULL").groupBy("sum1", "sum2").agg(F.min("id").alias("first_id"))
-    single = sketches.join(equal.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]).select("id", "bands", "signature")
+    single = stored(sketches.join(equal.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"]).select("id", "bands", "signature"))
     shared = stored(shared_bands(single))
     meets = single.join(meetings(shared), "id").select("id", "signature", F.explode("others").alias("other"))
 
@@ -220,26 +234,25 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def links(meets: DataFrame) -> DataFrame:
         agree = F.aggregate(F.zip_with("signature", "signature_other", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) / COORDINATES
         close = meets.join(side("other", single, "signature"), "other").withColumn("guess", agree).where(F.col("guess") >= similarity - DOUBT)
-        guessed = close.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "guess").distinct().checkpoint()
+        guessed = stored(close.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"), "guess").distinct())
         unsure = guessed.where(F.col("guess") < similarity + DOUBT)
         units = units_of(unsure.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         common = F.size(F.array_intersect("units_a", "units_b"))
         exact = common / (F.size("units_a") + F.size("units_b") - common)
         sure = unsure.join(side("a", units, "units"), "a").join(side("b", units, "units"), "b").where(exact >= similarity).select("a", "b")
-        return guessed.where(F.col("guess") >= similarity + DOUBT).select("a", "b").union(sure).checkpoint()
+        return guessed.where(F.col("guess") >= similarity + DOUBT).select("a", "b").union(sure)
 
     classes = connected(links(meets))
     # Up to three members of a band have all been compared; so have, in effect, those of one class.
     placed = shared.where("n > 3").join(classes, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"), "key")
     mixed = placed.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
-    crowded = placed.join(mixed, "key", "left_semi").select("id", "class_id").distinct().checkpoint()
+    crowded = stored(placed.join(mixed, "key", "left_semi").select("id", "class_id").distinct())
     if not crowded.isEmpty():
-        rare = rare_shared_units(units_of(crowded), crowded, similarity).checkpoint()
-        for pairs_of in (pairs_with_typical, lambda rare: pairs_across_classes(rare, similarity)):
-            further = links(pairs_of(rare).join(single.select("id", "signature"), "id"))
-            if not further.isEmpty():
-                classes = connected(further.union(classes.where("id != class_id").select("id", "class_id")))
-                rare = rare.drop("class_id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")).checkpoint()
+        rare = stored(rare_shared_units(units_of(crowded), crowded, similarity))
+        signatures = single.select("id", "signature")
+        classes = connected(links(pairs_with_typical(rare).join(signatures, "id")), classes)
+        rare = stored(rare.drop("class_id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")))
+        classes = connected(links(pairs_across_classes(rare, similarity).join(signatures, "id")), classes)
 
     named = sketches.select("id", "sum1", "sum2").join(equal, ["sum1", "sum2"], "left")
     found = named.join(classes.select(F.col("id").alias("first_id"), "class_id"), "first_id", "left")
