@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.llm.words import found_in, slices, words_of
+from lakesync.session import fresh_dir
 
 MAX_TRAINING_ROWS = 20_000  # labelled documents learnt from, chosen by a hash of their ids
 
@@ -86,6 +87,25 @@ def _best_cut(chances: np.ndarray, toxic: np.ndarray) -> float:
     return float(min(0.5, 1 / (1 + np.exp(-middle[apart == apart.min()].max()))))
 
 
+def telling_words(rows: DataFrame, share: float) -> np.ndarray:
+    """Sorted hashes of the words whose part of toxic texts differs from ``share``, that of all texts (_text, _grade).
+
+    Words as common in clean as in toxic texts can't tell them apart. Most words go here, before any
+    reach the driver.
+    """
+
+    def counts(batches):
+        for part in slices(batches, "_text"):
+            text, words = _distinct(words_of(part.column("_text")))
+            known, column, seen = np.unique(words, return_inverse=True, return_counts=True)
+            toxic = np.bincount(column[part.column("_grade").to_numpy()[text] > 0], minlength=len(known))
+            yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(seen), pa.array(toxic)], ["word", "seen", "toxic"])
+
+    words = rows.mapInArrow(counts, "word long, seen long, toxic long").groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+    apart = F.abs(F.col("toxic") - F.col("seen") * share) > F.sqrt(F.col("seen") * share * (1 - share)) * SCREEN
+    return np.sort(words.where(apart & (F.col("seen") >= 4)).select("word").toArrow()["word"].to_numpy().view(np.uint64))
+
+
 def train_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = MAX_TRAINING_ROWS) -> SeverityModel:
     """Fit the model on labelled documents.
 
@@ -100,39 +120,34 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         .orderBy(F.xxhash64("_id"), "_id")
         .limit(max_rows)
     )
+    path = fresh_dir(docs.sparkSession, "training-labels")
+    chosen.write.parquet(path)
+    chosen = docs.sparkSession.read.parquet(path)
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id").select("_text", "_grade")
+    n, n_toxic = rows.agg(F.count(F.lit(1)), F.count_if(F.col("_grade") > 0)).first()
+    if n_toxic in (0, n):
+        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([50.0]))
+    kept = telling_words(rows, n_toxic / n)
+    shared = docs.sparkSession.sparkContext.broadcast(kept)
 
     def features(batches):
         for part in slices(batches, "_text"):
             text, words = _distinct(words_of(part.column("_text")))
-            ends = np.searchsorted(text, np.arange(part.num_rows + 1))
-            yield pa.RecordBatch.from_arrays([part.column("_grade"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words.view(np.int64)))], ["grade", "words"])
+            useful, at = found_in(words, shared.value)
+            ends = np.searchsorted(text[useful], np.arange(part.num_rows + 1))
+            yield pa.RecordBatch.from_arrays([part.column("_grade"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at[useful], pa.int32()))], ["grade", "words"])
 
-    table = rows.mapInArrow(features, "grade int, words array<long>").toArrow().combine_chunks()
-    none = SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([50.0]))
-    if not table.num_rows:
-        return none
+    table = rows.mapInArrow(features, "grade int, words array<int>").toArrow()
     grades = table["grade"].to_numpy().astype(np.int64)
-    lists = table["words"]
-    lengths = np.concatenate([np.diff(c.offsets.to_numpy()) for c in lists.chunks])
-    hashes = np.concatenate([c.flatten().to_numpy() for c in lists.chunks]).view(np.uint64)
-    if grades.max() == 0 or grades.min() > 0:
-        return none
-    text = np.repeat(np.arange(len(grades)), lengths)
-    known, column, seen = np.unique(hashes, return_inverse=True, return_counts=True)
-    share = (grades > 0).mean()
-    toxic = np.bincount(column, grades[text] > 0, len(known))
-    apart = np.abs(toxic - seen * share) > SCREEN * np.sqrt(seen * share * (1 - share))
-    kept = np.flatnonzero(apart & (seen >= 4))  # words as common in clean as in toxic texts can't tell them apart
-    useful = np.isin(column, kept)
-    text, column = text[useful], np.searchsorted(kept, column[useful])
+    lists = table["words"].combine_chunks()
+    text, column = np.repeat(np.arange(len(grades)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
     weights, thresholds = fit_ordinal(text, column, np.minimum(grades, 1) if grades.max() == 1 else grades, len(kept))
     if grades.max() == 1 and (grades == 1).sum() > 1:
         scores = np.bincount(text, weights[column], len(grades))
         grades = grades + ((grades == 1) & (scores > np.median(scores[grades == 1])))
         weights, thresholds = fit_ordinal(text, column, grades, len(kept)) if grades.max() > 1 else (weights, thresholds)
     heavy = weights != 0
-    model = SeverityModel(known[kept][heavy], weights[heavy], thresholds)
+    model = SeverityModel(kept[heavy], weights[heavy], thresholds)
     model.cutoff = _best_cut(model.reach(np.bincount(text, weights[column], len(grades)))[:, 0], grades > 0)
     return model
 
